@@ -11,3 +11,19 @@ that handles all zones, stores, users and workers at once.  Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers,
+    so executors run grouped-map and batch functions without the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_functions_by_value()
