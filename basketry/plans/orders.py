@@ -382,7 +382,7 @@ SELECT order_id, store_id,
        CAST(len(list_distinct(list_filter(list_transform(lines, lambda x: x.item_id), lambda v: v IS NOT NULL))) AS BIGINT) AS n_items,
        CAST(len(list_distinct(list_filter(list_transform(lines, lambda x: x.department), lambda v: v IS NOT NULL))) AS BIGINT) AS n_departments,
        coalesce(list_sum(list_transform(lines, lambda x: CASE WHEN x.quantity < 0 THEN 1.0 ELSE x.quantity END)), 0.0) AS units,
-       CAST(epoch_us(pick_ended_at) // 1000000 - epoch_us(pick_started_at) // 1000000 AS BIGINT) AS pick_seconds
+       CAST(trunc((epoch_us(pick_ended_at) - epoch_us(pick_started_at)) / 1000000) AS BIGINT) AS pick_seconds
 FROM cur
 """
 
