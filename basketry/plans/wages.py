@@ -74,12 +74,16 @@ def wage_scaled_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean", F.when(F.col("_m") >= 0, F.floor(F.col("_m") * 10)).otherwise(F.ceil(F.col("_m") * 10)) / 10.0
     )
     j = tr.join(means.select("metric", "mean"), "metric")
-    d = F.col("level") - F.col("mean")
-    agree = sign0pos("score") == sign0pos(d)
-    scaled = F.when(agree, F.col("score") * (F.abs(d) + 1)).otherwise(F.col("score") * F.abs(d))
+    scaled = scale_trend(F.col("score"), F.col("level") - F.col("mean"))
     return j.select("store_id", "metric", "mean", scaled.cast("double").alias("scaled"))
 
 
+def scale_trend(score, d):
+    """score * (|d| + 1) when score and d share a sign (0 counts as positive), else score * |d|."""
+    agree = sign0pos(score) == sign0pos(d)
+    return F.when(agree, score * (F.abs(d) + 1)).otherwise(score * F.abs(d))
+
+
 def turnover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leavers over headcount per store snapshot: 0/0 is 0, x/0 is 1, null headcount null."""
     s = Tables(spark, data_dir).store_scores
