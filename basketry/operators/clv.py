@@ -77,6 +77,8 @@ def bgnbd_expected(params, t, x, tx, T) -> np.ndarray:
 # ---- Pareto/NBD ---------------------------------------------------------------
 
 _GL_NODES, _GL_WEIGHTS = np.polynomial.legendre.leggauss(48)
+_PANEL_NODES, _PANEL_WEIGHTS = np.polynomial.legendre.leggauss(16)
+_PANELS = 10
 
 
 def _death_integral_log(r, alpha, s, beta, x, tx, T) -> np.ndarray:
@@ -84,20 +86,24 @@ def _death_integral_log(r, alpha, s, beta, x, tx, T) -> np.ndarray:
 
     The integral is the chance weight of purchasing x times and leaving between
     the last purchase and T.  For r + x > 1 the variable w = ((alpha + u) /
-    (alpha + tx))^-(r + x - 1) absorbs the steep factor, leaving a smooth
-    integrand for Gauss-Legendre quadrature; otherwise u is integrated directly.
+    (alpha + tx))^-(r + x - 1) absorbs the steep factor; the rest is integrated
+    over log w with composite Gauss-Legendre panels (terms below e^-50 of the
+    largest are dropped).  Otherwise u is integrated directly.
     """
     e = r + x - 1.0
     out = np.empty_like(x, dtype=float)
     steep = e > 1e-3
     if np.any(steep):
         ee, txs, Ts = e[steep], tx[steep], T[steep]
-        lo = np.exp(-ee * (np.log(alpha + Ts) - np.log(alpha + txs)))
-        half, mid = (1.0 - lo) / 2.0, (1.0 + lo) / 2.0
-        w = mid[:, None] + half[:, None] * _GL_NODES[None, :]
-        u = (alpha + txs)[:, None] * w ** (-1.0 / ee[:, None]) - alpha
-        g = (beta + u) ** (-(s + 1.0))
-        integral = half * (g * _GL_WEIGHTS[None, :]).sum(axis=1)
+        t_lo = np.maximum(-ee * (np.log(alpha + Ts) - np.log(alpha + txs)), -50.0)
+        width = -t_lo / _PANELS
+        k = np.arange(_PANELS)
+        centers = t_lo[:, None] + (k[None, :] + 0.5) * width[:, None]
+        tt = (centers[:, :, None] + 0.5 * width[:, None, None] * _PANEL_NODES[None, None, :]).reshape(len(ee), -1)
+        wts = np.tile(_PANEL_WEIGHTS, _PANELS)[None, :] * 0.5 * width[:, None]
+        u = (alpha + txs)[:, None] * np.exp(-tt / ee[:, None]) - alpha
+        g = np.exp(tt) * (beta + u) ** (-(s + 1.0))
+        integral = (g * wts).sum(axis=1)
         out[steep] = -ee * np.log(alpha + txs) - np.log(ee) + np.log(np.maximum(integral, 1e-300))
     flat = ~steep
     if np.any(flat):

@@ -70,10 +70,18 @@ def fit_linear_cv(
 ):
     """Penalized least squares (elastic net mix fixed) with the penalty chosen by CV MSE."""
     lr = LinearRegression(labelCol=label, featuresCol=features, elasticNetParam=elastic_net, maxIter=200, standardization=False)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    regs = sorted(regs)
+    grid = ParamGridBuilder().addGrid(lr.regParam, regs).build()
     ev = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="mse")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, seed=seed, parallelism=2)
-    return cv.fit(train).bestModel
+    model = cv.fit(train)
+    # One-standard-error rule: the largest penalty whose CV error is within one
+    # standard error of the best, a steadier choice on small samples.
+    avg, std = list(model.avgMetrics), list(model.stdMetrics)
+    best = min(range(len(regs)), key=lambda i: avg[i])
+    limit = avg[best] + std[best] / max(folds, 1) ** 0.5
+    chosen = max(i for i in range(len(regs)) if avg[i] <= limit)
+    return lr.copy().setRegParam(regs[chosen]).fit(train)
 
 
 def linear_margin(coefs: Sequence[float], intercept: float, cols: Sequence[str]) -> Column:
