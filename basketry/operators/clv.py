@@ -53,14 +53,20 @@ def hyp2f1(a, b, c, z, max_terms: int = 5000, tol: float = 1e-14) -> np.ndarray:
 
 # ---- BG/NBD -------------------------------------------------------------------
 
-def bgnbd_loglik(params, x, tx, T, w) -> float:
+def bgnbd_loglik(params, x, tx, T, w, xi=None) -> float:
+    """BG/NBD log-likelihood summed over (x, tx, T) tuples with weights ``w``.
+
+    ``xi`` = (distinct x, index of each row's x) lets the log-gamma terms be
+    evaluated once per distinct purchase count.
+    """
     r, alpha, a, b = params
-    a1 = lgamma(r + x) - lgamma(r) + r * np.log(alpha)
-    a2 = lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    ux, inv = xi if xi is not None else (x, slice(None))
+    g = (lgamma(r + ux) - lgamma(r) + lgamma(a + b) + lgamma(b + ux) - lgamma(b) - lgamma(a + b + ux))[inv]
+    a1 = g + r * np.log(alpha)
     a3 = -(r + x) * np.log(alpha + T)
     with np.errstate(divide="ignore", invalid="ignore"):
         a4 = np.where(x > 0, np.log(a) - np.log(np.maximum(b + x - 1, 1e-300)) - (r + x) * np.log(alpha + tx), -np.inf)
-    return float((w * (a1 + a2 + np.logaddexp(a3, a4))).sum())
+    return float((w * (a1 + np.logaddexp(a3, a4))).sum())
 
 
 def bgnbd_expected(params, t, x, tx, T) -> np.ndarray:
@@ -133,13 +139,12 @@ def pareto_loglik(params, x, tx, T, w) -> float:
 
 # ---- Gamma-Gamma ----------------------------------------------------------------
 
-def gamma_gamma_loglik_terms(params, x, m) -> np.ndarray:
+def gamma_gamma_loglik_terms(params, x, m, xi=None) -> np.ndarray:
     p, q, v = params
+    ux, inv = xi if xi is not None else (x, slice(None))
     px = p * x
-    return (
-        lgamma(px + q) - lgamma(px) - lgamma(q) + q * np.log(v) + (px - 1) * np.log(m)
-        + px * np.log(x) - (px + q) * np.log(x * m + v)
-    )
+    g = (lgamma(p * ux + q) - lgamma(p * ux))[inv]
+    return g - lgamma(q) + q * np.log(v) + (px - 1) * np.log(m) + px * np.log(x) - (px + q) * np.log(x * m + v)
 
 
 def gamma_gamma_expected(params, x, m) -> np.ndarray:
@@ -162,6 +167,9 @@ def purchase_tuples(rfm: DataFrame) -> pd.DataFrame:
 def fit_positive(loglik, data: tuple, x0) -> tuple[np.ndarray, float]:
     """Maximize a log-likelihood over positive parameters (searched on the log scale)."""
     def neg(theta):
+        # Parameters drifting past e^+-30 sit on a flat ridge of the likelihood.
+        if np.any(np.abs(theta) > 30):
+            return np.inf
         v = loglik(np.exp(theta), *data)
         return -v if np.isfinite(v) else np.inf
 
@@ -169,9 +177,15 @@ def fit_positive(loglik, data: tuple, x0) -> tuple[np.ndarray, float]:
     return np.exp(theta), -val
 
 
+def _with_distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ux, inv = np.unique(x, return_inverse=True)
+    return ux, inv
+
+
 def fit_bgnbd(rfm: DataFrame) -> tuple[np.ndarray, float]:
     d = purchase_tuples(rfm)
-    data = (d["frequency"].to_numpy(float), d["recency"].to_numpy(float), d["T"].to_numpy(float), d["w"].to_numpy(float))
+    x = d["frequency"].to_numpy(float)
+    data = (x, d["recency"].to_numpy(float), d["T"].to_numpy(float), d["w"].to_numpy(float), _with_distinct(x))
     return fit_positive(bgnbd_loglik, data, (1.0, 1.0, 1.0, 1.0))
 
 
@@ -191,8 +205,10 @@ def fit_gamma_gamma(rfm: DataFrame) -> np.ndarray:
         d = rep.toPandas()
         x, m, w = d["frequency"].to_numpy(float), d["money"].to_numpy(float), d["w"].to_numpy(float)
 
+        xi = _with_distinct(x)
+
         def ll(params, x, m, w):
-            return float((w * gamma_gamma_loglik_terms(params, x, m)).sum())
+            return float((w * gamma_gamma_loglik_terms(params, x, m, xi)).sum())
 
         params, _ = fit_positive(ll, (x, m, w), (1.0, 2.0, 1.0))
         return params

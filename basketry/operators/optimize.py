@@ -35,7 +35,7 @@ def _nm_once(f, x0, step, tol, max_iter):
         order = np.argsort(values)
         simplex = [simplex[i] for i in order]
         values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol) and np.max(np.abs(np.array(simplex) - simplex[0])) < 1e-9:
+        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
             break
         centroid = np.mean(simplex[:-1], axis=0)
         xr = centroid + (centroid - simplex[-1])
