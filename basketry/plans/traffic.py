@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -186,27 +188,60 @@ def predict_daily(design: DataFrame, level: DataFrame, model) -> DataFrame:
     return scored.withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("level"))
 
 
+WEEKDAY_DUMMIES = tuple(f"wd_{i}" for i in range(1, 7))
+RATIO_FEATURES = ("one", *CAL_FEATURES, *WEEKDAY_DUMMIES)
+
+
+def _ratio_design(df: DataFrame) -> DataFrame:
+    return _model_rows(df).withColumns(
+        {"one": F.lit(1.0), **{f"wd_{i}": (F.col("weekday") == i).cast("double") for i in range(1, 7)}}
+    )
+
+
 def backtest_frame(t: Tables, purpose: str = "backtest", lookback_weeks: int = LOOKBACK_WEEKS, reg: float = 0.0) -> DataFrame:
-    """One model per fold, each trained only on days up to its cutoff, predicting its test month."""
+    """All folds in one plan: each fold trains only on days up to its cutoff.
+
+    Training rows are paired with the (small, broadcast) fold table by the rule
+    day <= cutoff.  Store-weekday levels come from the last weeks before each
+    cutoff, and each fold's least-squares system for the calendar multiplier
+    (X'X and X'y) is one grouped aggregate; the driver solves 12 x 12 systems.
+    """
     kept = store_history_frame(t).select("store_id")
-    design = daily_design_frame(t).join(kept, "store_id", "left_semi").cache()
-    folds = fold_table(t.calendar_days).where(F.col("purpose") == purpose).orderBy("test_month").collect()
-    outs = []
-    for f in folds:
-        cutoff = F.lit(f["train_end"])
-        level, model = fit_daily_model(design, cutoff, lookback_weeks, reg)
-        test = design.where(F.col("day").between(F.lit(f["test_start"]), F.lit(f["test_end"])))
-        pred = predict_daily(test, level, model)
-        outs.append(
-            pred.select(
-                "store_id", "day", F.lit(int(f["test_month"])).alias("origin_month"),
-                F.col("traffic").alias("actual"), F.col("predicted"),
-            )
-        )
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    design = _ratio_design(daily_design_frame(t).join(kept, "store_id", "left_semi"))
+    folds = fold_table(t.calendar_days).where(F.col("purpose") == purpose).select(
+        F.col("test_month").alias("fold"), "train_end", "test_start", "test_end"
+    )
+    train = design.where(F.col("traffic").isNotNull()).join(F.broadcast(folds), F.col("day") <= F.col("train_end"))
+    recent = train.where(F.col("day") > F.date_sub("train_end", 7 * lookback_weeks))
+    level = recent.groupBy("fold", "store_id", "weekday").agg(F.avg("traffic").alias("level"))
+    rows = train.join(level, ["fold", "store_id", "weekday"]).where(F.col("level") > 0).withColumn(
+        "ratio", F.col("traffic") / F.col("level")
+    )
+    names = list(RATIO_FEATURES)
+    sums = [F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names) if j >= i]
+    sums += [F.sum(F.col(a) * F.col("ratio")).alias(f"xy_{i}") for i, a in enumerate(names)]
+    systems = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), *sums).collect()
+    coef_rows = []
+    k = len(names)
+    for r in systems:
+        xtx = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                xtx[i, j] = xtx[j, i] = r[f"xx_{i}_{j}"]
+        xty = np.array([r[f"xy_{i}"] for i in range(k)])
+        penalty = reg * r["n"] * np.eye(k)
+        penalty[0, 0] = 0.0
+        beta = np.linalg.lstsq(xtx + penalty, xty, rcond=None)[0]
+        coef_rows.append((int(r["fold"]), *[float(b) for b in beta]))
+    coefs = t.spark.createDataFrame(coef_rows, "fold int, " + ", ".join(f"b_{n} double" for n in names))
+    test = design.join(F.broadcast(folds), F.col("day").between(F.col("test_start"), F.col("test_end")))
+    scored = test.join(level, ["fold", "store_id", "weekday"], "left").join(F.broadcast(coefs), "fold")
+    mult = sum(F.col(f"b_{n}") * F.col(n) for n in names)
+    pred = F.greatest(mult, F.lit(0.0)) * F.coalesce(F.col("level"), F.lit(0.0))
+    return scored.select(
+        "store_id", "day", F.col("fold").cast("int").alias("origin_month"), F.col("traffic").alias("actual"),
+        pred.alias("predicted"),
+    )
 
 
 def traffic_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
