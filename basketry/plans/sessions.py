@@ -188,16 +188,20 @@ def conversion_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
 
 
 def neighbor_activity_frame(t: Tables) -> DataFrame:
     """Count other sessions at the same store ending shortly before / starting shortly after.
 
-    One sweep per (store, local day): session ends and starts become events,
+    One sweep per (store, local hour): session ends and starts become events and
     each query instant (start, start - 30/60 min, end, end + 30/60 min) reads a
-    running count of events before it.  Events within an hour of midnight are
-    copied into the neighboring day so windows crossing midnight stay exact.
-    Work grows linearly with sessions; no pairs of sessions are formed.
+    running count of events before it.  Every end is also copied into the next
+    hour and every start into the previous one, so windows of up to 60 minutes
+    stay exact across hour boundaries.  Ends earlier on the same day come from
+    per-hour end counts (at most a day's hours per session).  Work grows
+    linearly with sessions, no session pairs are formed, and a busy store is
+    split into hourly tasks.
     """
     t0 = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     tz = t.zones.select("zone_id", "time_zone")
@@ -208,49 +212,62 @@ def neighbor_activity_frame(t: Tables) -> DataFrame:
             "_st": F.timestamp_diff("MICROSECOND", t0, F.col("_sl")),
             "_et": F.timestamp_diff("MICROSECOND", t0, F.col("_el")),
             "_sd": F.to_date("_sl"),
-            "_ed": F.to_date("_el"),
         }
-    )
-    # kind: 'bq' before-query (ord 0), 'end' event (ord 1), 'start' event (ord 0), 'aq' after-query (ord 2)
+    ).withColumns({"_sb": F.floor(F.col("_st") / HOUR_US), "_eb": F.floor(F.col("_et") / HOUR_US)})
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+    # kind / ord: before-query 0, start event 0, end event 1, after-query 2 (ties: queries see strict order).
     ev_end = s.where(F.col("_et").isNotNull()).select(
-        "store_id", F.explode(F.array_distinct(F.array(F.col("_ed"), F.to_date(F.col("_el") + F.expr("INTERVAL 60 MINUTES"))))).alias("day"),
-        F.col("_et").alias("t"), F.lit(1).alias("ord"), F.lit("end").alias("kind"), F.lit(None).cast("string").alias("session_token"),
-        F.lit(None).cast("string").alias("q"), F.col("_sd").alias("o_day"),
+        "store_id", F.explode(F.array(F.col("_eb"), F.col("_eb") + 1)).alias("bucket"),
+        F.col("_et").alias("t"), F.lit(1).alias("ord"), F.lit("end").alias("kind"), none_s.alias("session_token"),
+        none_s.alias("q"), F.col("_sd").alias("o_day"),
     )
     ev_start = s.select(
-        "store_id", F.explode(F.array_distinct(F.array(F.col("_sd"), F.to_date(F.col("_sl") - F.expr("INTERVAL 60 MINUTES"))))).alias("day"),
-        F.col("_st").alias("t"), F.lit(0).alias("ord"), F.lit("start").alias("kind"), F.lit(None).cast("string").alias("session_token"),
-        F.lit(None).cast("string").alias("q"), F.lit(None).cast("date").alias("o_day"),
+        "store_id", F.explode(F.array(F.col("_sb"), F.col("_sb") - 1)).alias("bucket"),
+        F.col("_st").alias("t"), F.lit(0).alias("ord"), F.lit("start").alias("kind"), none_s.alias("session_token"),
+        none_s.alias("q"), none_d.alias("o_day"),
     )
     bq = s.select(
-        "store_id", F.col("_sd").alias("day"), "session_token",
+        "store_id", F.col("_sb").alias("bucket"), "session_token",
         F.explode(F.array(*[F.struct(F.lit(n).alias("q"), (F.col("_st") - m * MINUTE_US).alias("t")) for n, m in (("b0", 0), ("b30", 30), ("b60", 60))])).alias("x"),
-    ).select("store_id", "day", F.col("x.t").alias("t"), F.lit(0).alias("ord"), F.lit("bq").alias("kind"), "session_token", F.col("x.q").alias("q"), F.lit(None).cast("date").alias("o_day"))
+    ).select("store_id", "bucket", F.col("x.t").alias("t"), F.lit(0).alias("ord"), F.lit("bq").alias("kind"), "session_token", F.col("x.q").alias("q"), none_d.alias("o_day"))
     aq = s.where(F.col("_et").isNotNull()).select(
-        "store_id", F.col("_ed").alias("day"), "session_token",
+        "store_id", F.col("_eb").alias("bucket"), "session_token",
         F.explode(F.array(*[F.struct(F.lit(n).alias("q"), (F.col("_et") + m * MINUTE_US).alias("t")) for n, m in (("a0", 0), ("a30", 30), ("a60", 60))])).alias("x"),
-    ).select("store_id", "day", F.col("x.t").alias("t"), F.lit(2).alias("ord"), F.lit("aq").alias("kind"), "session_token", F.col("x.q").alias("q"), F.lit(None).cast("date").alias("o_day"))
+    ).select("store_id", "bucket", F.col("x.t").alias("t"), F.lit(2).alias("ord"), F.lit("aq").alias("kind"), "session_token", F.col("x.q").alias("q"), none_d.alias("o_day"))
     allev = ev_end.unionByName(ev_start).unionByName(bq).unionByName(aq)
-    w = Window.partitionBy("store_id", "day").orderBy("t", "ord").rowsBetween(Window.unboundedPreceding, 0)
+    bucket_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("bucket") / 24).cast("int"))
+    w = Window.partitionBy("store_id", "bucket").orderBy("t", "ord").rowsBetween(Window.unboundedPreceding, 0)
     run = allev.withColumns(
         {
             "_ends": F.sum(F.when(F.col("kind") == "end", 1).otherwise(0)).over(w),
-            "_same": F.sum(F.when((F.col("kind") == "end") & (F.col("o_day") == F.col("day")), 1).otherwise(0)).over(w),
+            "_same": F.sum(F.when((F.col("kind") == "end") & (F.col("o_day") == bucket_day), 1).otherwise(0)).over(w),
             "_starts": F.sum(F.when(F.col("kind") == "start", 1).otherwise(0)).over(w),
         }
     ).where(F.col("kind").isin("bq", "aq"))
     val = F.when(F.col("kind") == "bq", F.col("_ends")).otherwise(F.col("_starts"))
     per = run.groupBy("session_token").agg(
         *[F.max(F.when(F.col("q") == q, val)).alias(q) for q in ("b0", "b30", "b60", "a0", "a30", "a60")],
-        F.max(F.when(F.col("q") == "b0", F.col("_same"))).alias("same"),
+        F.max(F.when(F.col("q") == "b0", F.col("_same"))).alias("same_recent"),
+    )
+    # Ends of same-day sessions in hours before the previous one, from per-hour counts.
+    hourly_ends = s.where(F.col("_et").isNotNull()).groupBy("store_id", F.col("_sd").alias("o_day"), F.col("_eb").alias("end_bucket")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    earlier = (
+        s.select("session_token", "store_id", F.col("_sd").alias("o_day"), "_sb")
+        .join(hourly_ends, ["store_id", "o_day"])
+        .where(F.col("end_bucket") < F.col("_sb") - 1)
+        .groupBy("session_token")
+        .agg(F.sum("_n").alias("same_earlier"))
     )
+    per = per.join(earlier, "session_token", "left")
     return per.select(
         "session_token",
         (F.col("b0") - F.col("b30")).cast("long").alias("before_30"),
         (F.col("b0") - F.col("b60")).cast("long").alias("before_60"),
         (F.col("a30") - F.col("a0")).cast("long").alias("after_30"),
         (F.col("a60") - F.col("a0")).cast("long").alias("after_60"),
-        F.col("same").cast("long").alias("same_day_before"),
+        (F.col("same_recent") + F.coalesce(F.col("same_earlier"), F.lit(0))).cast("long").alias("same_day_before"),
     )
 
 
