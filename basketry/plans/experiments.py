@@ -328,3 +328,81 @@ w AS (SELECT *, n7 / (sum(n7) OVER (PARTITION BY region_id) + 0.001) AS wt FROM
 SELECT region_id, CAST(sum(n7) AS BIGINT) AS region_n7, sum(supply_score * wt) AS wt_supply_score, sum(wt) AS wt_sum
 FROM w GROUP BY region_id
 """
+
+_DECILES = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
+
+
+def _tier_sql(col: str, src: str, out: str) -> str:
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE CAST(1 + len(list_filter("
+        f"(SELECT quantile_cont({col}, {_DECILES}) FROM {src} WHERE {col} IS NOT NULL), lambda q: q < {col})) AS INTEGER) END AS {out}"
+    )
+
+
+def _snow_assignment_sql() -> str:
+    from basketry.plans.dimensions import CUSTOMER_ZONES_SQL
+    from basketry.plans.orders import ZONE_SIZE_TIERS_SQL
+
+    return f"""
+WITH {ZONE_LATE_RATES_CTE},
+sc AS ({SIGN_CONSISTENCY_SQL}),
+st AS ({ZONE_SIZE_TIERS_SQL}),
+cz AS ({CUSTOMER_ZONES_SQL}),
+ml AS (SELECT zone_id, avg(late_pct) AS mean_late FROM lr GROUP BY zone_id),
+u AS (
+  SELECT cz.zone_id, sc.sign_class, st.tier, st.size, ml.mean_late
+  FROM cz JOIN sc USING (zone_id) JOIN st USING (zone_id) LEFT JOIN ml USING (zone_id)
+),
+u2 AS (SELECT *, {_tier_sql('mean_late', 'u', 'late_tier')} FROM u),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY sign_class NULLS FIRST, tier NULLS FIRST, late_tier NULLS FIRST, zone_id) AS rk,
+         count(*) OVER () AS n
+  FROM u2
+),
+b AS (SELECT *, CAST((rk - 1) // 3 + 1 AS INTEGER) AS block_id FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY md5('42-' || CAST(zone_id AS VARCHAR)), zone_id) AS pos FROM b)
+SELECT zone_id, block_id,
+       CASE WHEN block_id > n // 3 THEN 'treatment' WHEN pos <= 1 THEN 'control' ELSE 'treatment' END AS arm,
+       mean_late, size
+FROM p
+"""
+
+
+SNOW_ZONE_RANDOMIZATION_SQL = f"SELECT zone_id, block_id, arm FROM ({_snow_assignment_sql()})"
+
+ARM_BALANCE_SQL = f"""
+SELECT arm, count(*) AS n, avg(mean_late) AS late_mean, stddev_samp(mean_late) AS late_std, avg(size) AS size_mean
+FROM ({_snow_assignment_sql()}) GROUP BY arm
+"""
+
+
+def _region_assignment_sql() -> str:
+    from basketry.plans.demand import REGION_LOST_DEMAND_RATIO_SQL
+
+    return f"""
+WITH sup AS ({REGION_SUPPLY_SCORE_SQL}),
+ld AS ({REGION_LOST_DEMAND_RATIO_SQL}),
+ex AS ({WEATHER_EXPOSURE_DAYS_SQL}),
+rain AS (
+  SELECT z.region_id, sum(ex.amount) AS rain FROM ex JOIN zones z USING (zone_id)
+  WHERE ex.precipitation_type = 'rain' AND ex.day BETWEEN DATE '2024-06-03' AND DATE '2024-06-30' GROUP BY z.region_id
+),
+u AS (
+  SELECT sup.region_id, sup.region_n7, sup.wt_supply_score, ld.ratio, coalesce(rain.rain, 0.0) AS rain
+  FROM sup JOIN ld USING (region_id) LEFT JOIN rain USING (region_id)
+),
+u2 AS (SELECT *, {_tier_sql('rain', 'u', 'rain_tier')}, {_tier_sql('region_n7', 'u', 'size_tier')}, {_tier_sql('ratio', 'u', 'ld_tier')} FROM u),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY rain_tier NULLS FIRST, size_tier NULLS FIRST, ld_tier NULLS FIRST,
+                                        wt_supply_score DESC NULLS LAST, region_id) AS rk,
+         count(*) OVER () AS n
+  FROM u2
+),
+b AS (SELECT *, CAST((rk - 1) // 2 + 1 AS INTEGER) AS pair_id FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY pair_id ORDER BY md5('42-' || CAST(region_id AS VARCHAR)), region_id) AS pos FROM b)
+SELECT region_id, pair_id, CASE WHEN pair_id > n // 2 THEN 'control' WHEN pos <= 1 THEN 'treatment' ELSE 'control' END AS arm
+FROM p
+"""
+
+
+REGION_RANDOMIZATION_SQL = _region_assignment_sql()

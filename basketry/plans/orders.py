@@ -423,3 +423,15 @@ MERGE_ORDER_UPDATES_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}
 SELECT order_id, state, delivered_at, ingested_at FROM cur
 """
+
+_PROFILE_COLUMNS = (
+    "order_id", "zone_id", "store_id", "user_id", "worker_id", "order_type", "state", "created_at",
+    "window_ends_at", "pick_started_at", "pick_ended_at", "delivered_at", "dropoff_lat", "dropoff_lon",
+    "rating", "ingested_at",
+)
+
+DELIVERIES_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, count(*) AS n_rows, count(*) - count({c}) AS n_null, count(DISTINCT {c}) AS n_distinct, "
+    "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS dup_rows FROM deliveries"
+    for c in _PROFILE_COLUMNS
+)

@@ -423,3 +423,15 @@ SELECT n, (rsum - pos * (pos + 1) / 2.0) / (pos * neg) AS auc,
        (2.0 * tp / (2 * tp + fp + fn) + 2.0 * tn / (2 * tn + fn + fp)) / 2 AS f1_macro, ll AS log_loss
 FROM c
 """
+
+_MEASURES_SQL = f"""
+SELECT CAST(n_events AS DOUBLE) AS n_events, window_availability, wait_minutes, lost_estimate,
+       CAST(trunc((epoch_us(ended_at) - epoch_us(started_at)) / 1000000) AS DOUBLE) AS duration,
+       CAST(converted AS DOUBLE) AS converted
+FROM {SESSIONS_ONCE}
+"""
+
+SESSION_FEATURE_CORRELATIONS_SQL = "WITH m AS (" + _MEASURES_SQL + "),\np AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr({a}, {b}) AS r, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n FROM m"
+    for i, a in enumerate(sorted(SESSION_MEASURES)) for b in sorted(SESSION_MEASURES)[i + 1:]
+) + "\n)\nSELECT col_a, col_b, r, n FROM p WHERE r IS NOT NULL AND NOT isnan(r) AND abs(r) > 0.3"
