@@ -220,30 +220,28 @@ def gap_forecast_train_score(spark: SparkSession, data_dir: str, as_of: dt.datet
 
 
 def run_gap_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                version: str | None = None) -> DataFrame:
+                previous_forecasts: str | None = None, version: str | None = None) -> str:
     """Train, save one model per zone, and upsert the +3 h forecasts into the forecast table.
 
-    The forecast table lives in versioned folders; the new version is the old
-    one with these rows upserted, so repeating a run rewrites the same content.
+    Models go to ``gap_models/as_of=...``.  The forecast table is versioned: the
+    new version ``gap_forecasts/version=<version, default as_of>`` is
+    ``previous_forecasts`` (an earlier version folder, if given) with these rows
+    upserted on (zone, day, hour, type).  Repeating a run rewrites the same
+    content; returns the new path.
     """
     m = train_score_frame(Tables(spark, data_dir), as_of).cache()
     m.select("zone_id", "alpha", "ridge_intercept", "ridge_coefs", "trees_model").withColumn(
         "as_of", F.lit(as_of).cast("timestamp_ntz")
     ).write.mode("overwrite").parquet(f"{out_dir}/gap_models/as_of={as_of:%Y%m%d%H}")
     fh = (F.lit(as_of) + F.expr("INTERVAL 3 HOURS")).cast("timestamp_ntz")
-    new = forecast_rows(m.withColumn("fh", fh), "fh", "ridge", "ridge").unionByName(
-        forecast_rows(m.withColumn("fh", fh), "fh", "trees", "trees")
-    )
-    version = version or f"{as_of:%Y%m%d%H}"
-    base = f"{out_dir}/gap_forecasts"
-    try:
-        current = spark.read.parquet(f"{base}/current")
-        merged = upsert(current, new, FORECAST_KEYS)
-    except Exception:
-        merged = new
-    path = f"{base}/version={version}"
+    scored = m.where(F.col("ridge").isNotNull()).withColumn("fh", fh)
+    new = forecast_rows(scored, "fh", "ridge", "ridge").unionByName(forecast_rows(scored, "fh", "trees", "trees"))
+    merged = upsert(spark.read.parquet(previous_forecasts), new, FORECAST_KEYS) if previous_forecasts else new
+    path = f"{out_dir}/gap_forecasts/version={version or format(as_of, '%Y%m%d%H')}"
+    if previous_forecasts and previous_forecasts.rstrip("/") == path:
+        raise ValueError("the new forecast version must differ from the previous one")
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 GAP_HOURLY_PANEL_SQL = """
