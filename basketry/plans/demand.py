@@ -243,7 +243,7 @@ def zone_daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_forecast_frame(Tables(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the deterministic demand jobs.
+# DuckDB SQL stating what the deterministic demand jobs return; the tests compare the two.
 ZONE_DAILY_DEMAND_SQL = """
 WITH cur AS (
   SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1

@@ -294,7 +294,7 @@ def zone_size_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_size_frame(Tables(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the deterministic order jobs; tables are views by name.
+# DuckDB SQL stating what the deterministic order jobs return (tables as views by name); the tests compare the two.
 CURRENT_ORDERS_CTE = """
 cur AS (
   SELECT * FROM deliveries

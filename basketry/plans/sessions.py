@@ -277,7 +277,7 @@ def session_neighbor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_activity_frame(Tables(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for deterministic session jobs.
+# DuckDB SQL stating what the deterministic session jobs return; the tests compare the two.
 SESSIONS_ONCE = "(SELECT DISTINCT * FROM sessions)"
 
 CONVERSION_RATE_BY_SEGMENT_SQL = f"""
