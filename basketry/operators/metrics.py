@@ -144,3 +144,21 @@ def classification_summary(df: DataFrame, prob: str, label: str, threshold: floa
     return df.sparkSession.createDataFrame(
         [row], "n bigint, auc double, f1_binary double, f1_micro double, f1_macro double, log_loss double"
     )
+
+
+def report_frame(spark, report: dict, prefix: str = "") -> DataFrame:
+    """A (metric, value) table from a flat report of numbers; nested dicts become dotted names."""
+    rows = []
+
+    def walk(d, pre):
+        for k, v in d.items():
+            name = f"{pre}{k}"
+            if isinstance(v, dict):
+                walk(v, name + ".")
+            elif isinstance(v, (int, float)) and not isinstance(v, bool):
+                rows.append((name, float(v)))
+            elif isinstance(v, bool):
+                rows.append((name, float(v)))
+
+    walk(report, prefix)
+    return spark.createDataFrame(rows, "metric string, value double")

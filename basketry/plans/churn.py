@@ -299,3 +299,17 @@ d AS (
 e AS (SELECT user_id, arg_min(code, date) AS ft, arg_max(code, date) AS lt FROM d GROUP BY user_id)
 SELECT user_id, CAST(ft AS INTEGER) AS type_code FROM e WHERE ft = lt
 """
+
+
+def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC and log loss of the churn model, with its coefficients and scaler."""
+    from basketry.operators.metrics import report_frame
+
+    _, rep = churn_impact(Tables(spark, data_dir))
+    flat = {
+        "test_auc": rep["test_auc"], "test_log_loss": rep["test_log_loss"], "intercept": rep["intercept"],
+        "coefficient": rep["coefficients"],
+        "scaler_mean": {k: m for k, (m, _) in rep["scaler"].items()},
+        "scaler_sd": {k: s for k, (_, s) in rep["scaler"].items()},
+    }
+    return report_frame(spark, flat)
