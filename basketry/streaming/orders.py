@@ -68,8 +68,14 @@ def hourly_orders_result(spark: SparkSession, out_table: str) -> DataFrame:
     return read_latest(spark, out_table, ["zone_id", "hour_start"])
 
 
-def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, forecast_table: str):
-    """foreachBatch body: append arrivals, rebuild the touched zones' gap panel, upsert forecasts."""
+def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, forecast_table: str,
+                 models_path: str | None = None):
+    """foreachBatch body: append arrivals, rebuild the touched zones' gap panel, upsert forecasts.
+
+    With ``models_path`` (per-zone ridge models saved by the batch gap job) the
+    newest hour of each zone is scored with its zone's model (type 'ridge');
+    zones without a model, or runs without models, get the naive 21-hour value.
+    """
     from basketry.functions.timefn import closing_hour, to_local
     from basketry.operators.relational import hour_number, time_lags
 
@@ -93,13 +99,30 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
         panel = due.join(dl, ["zone_id", "hour_start"], "left").withColumn(
             "gap", F.col("due") - F.coalesce("delivered", F.lit(0))
         )
-        feats = time_lags(panel, ["zone_id"], hour_number("hour_start"), "gap", {"naive": -21})
+        feats = time_lags(panel, ["zone_id"], hour_number("hour_start"), "gap", {"lag_1h": -1, "lag_2h": -2, "naive": -21})
         latest = feats.withColumn("_r", F.row_number().over(Window.partitionBy("zone_id").orderBy(F.col("hour_start").desc())))
-        fc = latest.where(F.col("_r") == 1).select(
+        latest = latest.where(F.col("_r") == 1)
+        naive_value = F.coalesce("naive", "gap").cast("double")
+        value, kind = naive_value, F.lit("naive")
+        if models_path:
+            models = spark.read.parquet(models_path).select(
+                "zone_id", "ridge_intercept", F.split("ridge_coefs", ",").cast("array<double>").alias("_w")
+            )
+            latest = latest.join(models, "zone_id", "left")
+            hour = F.hour("hour_start")
+            xs = [F.col("gap"), F.col("lag_1h"), F.col("lag_2h"), F.col("naive"),
+                  F.sin(2 * 3.141592653589793 * hour / 24.0), F.cos(2 * 3.141592653589793 * hour / 24.0)]
+            ridge = F.col("ridge_intercept")
+            for i, x in enumerate(xs):
+                ridge = ridge + F.col("_w")[i] * F.coalesce(x.cast("double"), F.lit(0.0))
+            has_model = F.col("ridge_intercept").isNotNull()
+            value = F.when(has_model, ridge).otherwise(naive_value)
+            kind = F.when(has_model, F.lit("ridge")).otherwise(F.lit("naive"))
+        fc = latest.select(
             "zone_id",
             (F.col("hour_start") + F.expr("INTERVAL 3 HOURS")).alias("forecast_hour"),
-            F.lit("naive").alias("type"),
-            F.round(F.coalesce("naive", "gap").cast("double"), 1).alias("value"),
+            kind.alias("type"),
+            F.round(value, 1).alias("value"),
         )
         _write_batch_version(fc, forecast_table, batch_id)
 
@@ -108,7 +131,7 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
 
 def gap_score_stream(
     spark: SparkSession, source_dir: str, schema, zones: DataFrame, out_dir: str, checkpoint: str | None = None,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, models_path: str | None = None,
 ) -> StreamingQuery:
     """Start the per-batch gap forecast over Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(schema)
@@ -119,7 +142,7 @@ def gap_score_stream(
     )
     writer = (
         arrivals.writeStream.option("checkpointLocation", checkpoint or scratch_path(spark, "gap_score_checkpoint"))
-        .foreachBatch(_score_batch(spark, zones, f"{out_dir}/arrivals", f"{out_dir}/forecasts"))
+        .foreachBatch(_score_batch(spark, zones, f"{out_dir}/arrivals", f"{out_dir}/forecasts", models_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
