@@ -16,17 +16,29 @@ def grouped_quantile(
     """Exact quantile per group with linear interpolation (q = 0.5: middle two averaged).
 
     Rows are first collapsed to (group, value, count), a map-side combined
-    aggregate, so repeated values never travel twice.  A running count over the
-    sorted distinct values then finds the two order statistics around the
-    target rank.  The window sort spills to disk, so a hot group with a third
-    of all rows needs disk, not memory.  Null values are skipped; groups with
-    no value are absent.
+    aggregate.  The distinct values are then range-partitioned on (group,
+    value), so a hot group is spread over many tasks; each task ranks its slice
+    with a running count, and a small per-(partition, group) table of slice
+    totals turns local ranks into global ones.  The two order statistics
+    around the target rank are then picked per group.  Null values are
+    skipped; groups with no value are absent.
     """
     keys = list(keys)
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.withColumns({"_cum": F.sum("_c").over(w_run), "_n": F.sum("_c").over(w_all)})
+    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    w_local = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_lcum", F.sum("_c").over(w_local))
+    slices = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pt"))
+    w_slices = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = slices.withColumns(
+        {
+            "_off": F.coalesce(F.sum("_pt").over(w_slices.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_n": F.sum("_pt").over(w_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    ).drop("_pt")
+    ranked = local.join(offsets, ["_pid", *keys]).withColumn("_cum", F.col("_off") + F.col("_lcum"))
     h = (F.col("_n") - 1) * F.lit(q)
     lo = F.floor(h) + 1
     hi = F.ceil(h) + 1
@@ -37,7 +49,7 @@ def grouped_quantile(
             "_is_lo": (prev < lo) & (lo <= F.col("_cum")),
             "_is_hi": (prev < hi) & (hi <= F.col("_cum")),
         }
-    )
+    ).where(F.col("_is_lo") | F.col("_is_hi"))
     agg = ranked.groupBy(*keys).agg(
         F.max(F.when(F.col("_is_lo"), F.col(value))).cast("double").alias("_vlo"),
         F.max(F.when(F.col("_is_hi"), F.col(value))).cast("double").alias("_vhi"),

@@ -215,3 +215,16 @@ def test_stratified_split_share(spark, sf001):
     s = sessions.stratified_session_split(spark, sf001)
     for r in s.groupBy("converted").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("split") == "train").cast("double")).alias("t")).collect():
         assert abs(r.t - 0.8) < 1.0 / r.n
+
+
+def test_grouped_quantile_splits_a_hot_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    hot = rng.normal(0, 1, 3001)
+    rows = [(1, float(v)) for v in hot] + [(2, 5.0), (2, 7.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    for q in (0.1, 0.5, 0.9):
+        got = {r.g: r.x for r in grouped_quantile(df, ["g"], "v", q, "x").collect()}
+        assert got[1] == pytest.approx(float(np.quantile(hot, q)), rel=1e-12)
+        assert got[2] == pytest.approx(5.0 + 2.0 * q)
