@@ -120,6 +120,12 @@ def contaminated_words(
     return scanned.select("doc_id", "n_words", F.col("hits").alias("hit_words"), F.col("items").alias("item_ids"))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no window of any benchmark item."""
+    hit = contaminated_words(docs, benchmark).filter(F.size("hit_words") > 0).select("doc_id").distinct()
+    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words hit, benchmark items found with their digest, and the verdict."""
     found = contaminated_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

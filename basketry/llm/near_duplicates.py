@@ -233,6 +233,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents without those that have a near-duplicate of smaller id.
+
+    Rows that share an id stay or go together.
+    """
+    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents of a data folder."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

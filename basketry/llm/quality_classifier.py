@@ -158,6 +158,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the classifier doesn't reject."""
+    rejected = quality_scores(docs, labels).filter("predicted = 0").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents of a data folder."""
     return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
