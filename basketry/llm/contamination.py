@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import rows_with
 from basketry.llm.words import ALPHANUMERIC, Words, hashed_windows, hashed_words, slices
 from basketry.sources.tables import read_table
 
@@ -122,8 +123,8 @@ def contaminated_words(
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of any benchmark item."""
-    hit = contaminated_words(docs, benchmark).filter(F.size("hit_words") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    hit = contaminated_words(docs, benchmark).filter(F.size("hit_words") > 0)
+    return rows_with(docs, hit, keep_them=False)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

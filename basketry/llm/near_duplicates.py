@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
-from basketry.llm.storage import keep
+from basketry.llm.storage import keep, rows_with
 from basketry.llm.words import NOT_SPACE, hashed_words, mix, random_odd, shingles, slices
 from basketry.sources.tables import read_table
 
@@ -204,9 +204,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unique = filled.join(copies.select(F.col("first").alias("doc_id"), *equal), ["doc_id", *equal], "left_semi")
     pairs = keep(_star_pairs(unique.dropDuplicates(["doc_id", *equal])))
 
-    needed = pairs.select(F.col("center").alias("doc_id")).union(pairs.select("member")).distinct()
+    needed = pairs.select(F.col("center").alias("doc_id")).union(pairs.select("member"))
     sets = keep(
-        texts.join(needed, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
+        rows_with(texts, needed).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
         .dropDuplicates(["doc_id"])
     )
     member, center = (sets.toDF(name, f"{name}_set") for name in ("member", "center"))
@@ -238,8 +238,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that share an id stay or go together.
     """
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows_with(docs, near_duplicates(docs).filter(~F.col("kept")), keep_them=False)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.storage import keep
+from basketry.llm.storage import keep, rows_with
 from basketry.llm.words import NOT_SPACE, hashed_windows, hashed_words, slices, text_bytes
 from basketry.sources.tables import read_table
 
@@ -160,8 +160,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier doesn't reject."""
-    rejected = quality_scores(docs, labels).filter("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return rows_with(docs, quality_scores(docs, labels).filter("predicted = 0"), keep_them=False)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry.session import ensure_checkpoint_dir
 
@@ -14,3 +15,19 @@ def keep(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+# Ids sent to every executor at most, about 16 bytes each; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, keep_them: bool = True) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids``, or those whose isn't.
+
+    Texts are much larger than ids, so a counted, small enough list of ids goes
+    to the texts instead of the texts through a shuffle.
+    """
+    ids = keep(ids.select("doc_id").distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, "doc_id", "left_semi" if keep_them else "left_anti").select(*rows.columns)
