@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space within pieces
-CACHED = 1 << 19
+CACHED = 1 << 17
 CACHED_LENGTH = 40
 
 

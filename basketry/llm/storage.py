@@ -27,7 +27,10 @@ def rows_with(rows: DataFrame, ids: DataFrame, keep_them: bool = True) -> DataFr
     Texts are much larger than ids, so a counted, small enough list of ids goes
     to the texts instead of the texts through a shuffle.
     """
-    ids = keep(ids.select("doc_id").distinct())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = sent_if_small(keep(ids.select("doc_id").distinct()))
     return rows.join(ids, "doc_id", "left_semi" if keep_them else "left_anti").select(*rows.columns)
+
+
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of a few ids per row for broadcasting if it has few enough rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -23,7 +23,7 @@ from basketry.sources.tables import read_table
 # How byte-level vocabularies cut a text before merging.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Counts of so many pre-tokens stay in a worker's memory; longer ones aren't stored.
-CACHED = 1 << 19
+CACHED = 1 << 17
 CACHED_LENGTH = 40
 
 
