@@ -21,29 +21,43 @@ from basketry.llm.sentence_pieces import encode_texts
 from basketry.session import scratch_path
 from basketry.sources.tables import read_table
 
+# Rows of documents that go to a Python worker at a time; texts are long, and an
+# executor holds several such batches.
+BATCH_ROWS = 500
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Bound the memory of stages that run Python over texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    in_small_batches(spark)
     return without_low_quality(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    in_small_batches(spark)
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that a document with a smaller id holds too."""
+    in_small_batches(spark)
     return without_repeated_passages(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    in_small_batches(spark)
     return without_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text with the model in the folder ``TOKENIZER_DIR``."""
+    in_small_batches(spark)
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
