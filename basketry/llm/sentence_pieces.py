@@ -24,6 +24,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketry.sources.tables import read_table
 
@@ -147,7 +148,7 @@ def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
             texts = [codec.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column("piece_ids")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(decode, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
