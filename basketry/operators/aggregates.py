@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.mathfn import correlation
+
 
 def grouped_quantile(
     df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5, out: str = "median",
@@ -123,7 +125,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], min_abs: float
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}"))
+        aggs.append(correlation(F.col(a), F.col(b)).alias(f"r{i}"))
         aggs.append(F.count(F.when(both, 1)).alias(f"n{i}"))
     row = df.agg(*aggs).first()
     data = []

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.mathfn import correlation
 from basketry.operators.ranking import midrank_auc
 
 
@@ -52,7 +53,7 @@ def direction_scores(df: DataFrame, keys: Sequence[str], actual: str, predicted:
     nz = (a != 0) & (p != 0)
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(p, a).alias("corr"),
+        correlation(p, a).alias("corr"),
         F.avg(F.when(nz, (F.signum(p) == F.signum(a)).cast("double"))).alias("sign_accuracy"),
         F.avg(F.when(nz & (p > 0), (a > 0).cast("double"))).alias("precision"),
     )
