@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.mathfn import correlation
+from basketry.session import ensure_checkpoint_dir
 
 
 def grouped_quantile(
@@ -19,7 +20,8 @@ def grouped_quantile(
 
     Rows are first collapsed to (group, value, count), a map-side combined
     aggregate.  The distinct values are then range-partitioned on (group,
-    value), so a hot group is spread over many tasks; each task ranks its slice
+    value) and checkpointed, so a hot group is spread over many tasks and every
+    later step sees the same slices; each task ranks its slice
     with a running count, and a small per-(partition, group) table of slice
     totals turns local ranks into global ones.  The two order statistics
     around the target rank are then picked per group.  Null values are
@@ -27,9 +29,10 @@ def grouped_quantile(
     """
     keys = list(keys)
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w_local = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_lcum", F.sum("_c").over(w_local))
     slices = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pt"))

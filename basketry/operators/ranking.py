@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import ensure_checkpoint_dir
+
 
 def global_row_number(
     df: DataFrame,
@@ -29,14 +31,15 @@ def global_row_number(
     partition; ``monotonically_increasing_id`` then numbers them in that
     order.  Each partition's first id and count per group give the offsets.
     Order columns must make rows unique within a group for a stable result.
-    Range bounds come from a seeded sample, so a recomputed partition gets the
-    same rows and numbers.
+    Range bounds come from a sample that depends on the columns in the plan, so
+    the numbered rows are checkpointed: offsets and ranks then read the same ones.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ided = ordered.withColumns({"_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    ided = ordered.withColumns({"_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}).checkpoint()
     summary = ided.groupBy("_pid", *group_cols).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
     offsets = summary.withColumns(
@@ -45,7 +48,7 @@ def global_row_number(
             "_gsize": F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    j = ided.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
+    j = ided.join(offsets, ["_pid", *group_cols], "inner")
     res = j.withColumn(out, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long"))
     if size_out:
         res = res.withColumn(size_out, F.col("_gsize").cast("long"))

@@ -3,7 +3,7 @@ blocks of three, regions in pairs), with their balance check."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.mathfn import seeded_hash
@@ -143,34 +143,47 @@ def arm_balance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     )
 
 
+def _json_object(text: str) -> Column:
+    """The column's JSON object as a variant; null unless the whole text is one well-formed object.
+
+    The parser stops after the first value, so text behind it goes unseen.  Set
+    inside a list and inside an object, that text breaks one of the two.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
+    alone = F.try_variant_get(in_list, "$[1]", "variant").isNull()
+    document = F.try_variant_get(in_object, "$.document", "variant")
+    return F.when(in_list.isNotNull() & alone & F.schema_of_variant(document).startswith("OBJECT"), document)
+
+
 def parse_supply(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed supply columns from the JSON documents; unreadable documents go to quarantine.
 
-    A document is readable when it parses as a JSON object.  Integer keys
-    accept digit strings; a missing key or a value of the wrong kind is null in
-    that column only.
+    A document is readable when it is one well-formed JSON object that names no
+    key twice.  Integer keys accept digit strings; a missing key, a value of the
+    wrong kind or an integer out of range is null in that column only.
     """
-    s = snapshots.dropDuplicates()
-    parsed = s.withColumn("_m", F.from_json("metrics", "map<string,string>"))
-    ok = parsed.where(F.col("_m").isNotNull() & F.trim("metrics").startswith("{"))
-    bad = parsed.where(~(F.col("_m").isNotNull() & F.trim("metrics").startswith("{"))).select(
+    parsed = snapshots.dropDuplicates().withColumn("_document", _json_object("metrics"))
+    bad = parsed.where(F.col("_document").isNull()).select(
         "zone_id", "taken_at", "metrics", F.lit("unreadable metrics document").alias("reason")
     )
 
-    def int_key(k):
-        v = F.col("_m")[k]
-        return F.when(v.rlike(r"^-?\d+$"), v.cast("int"))
+    def value(key, *kinds):
+        found = F.try_variant_get("_document", f"$.{key}", "variant")
+        return F.when(F.schema_of_variant(found).isin(*kinds), F.try_variant_get("_document", f"$.{key}", "string"))
+
+    def int_key(key):
+        digits = value(key, "BIGINT", "STRING")
+        return F.when(digits.rlike(r"^-?[0-9]+\z"), digits.try_cast("int"))
 
-    flag_raw = F.regexp_extract("metrics", r'"capacity_flag"\s*:\s*(true|false)\b', 1)
-    state_is_str = F.col("metrics").rlike(r'"state"\s*:\s*"')
-    out = ok.select(
+    out = parsed.where(F.col("_document").isNotNull()).select(
         "zone_id",
         "taken_at",
-        F.when(flag_raw != "", flag_raw == "true").alias("capacity_flag"),
+        (value("capacity_flag", "BOOLEAN") == "true").alias("capacity_flag"),
         int_key("eligible").alias("eligible"),
         int_key("working").alias("working"),
         int_key("busy").alias("busy"),
-        F.when(state_is_str, F.col("_m")["state"]).alias("state"),
+        value("state", "STRING").alias("state"),
     )
     return out, bad
 
