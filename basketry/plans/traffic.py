@@ -375,7 +375,8 @@ def sales_logratio_frame(t: Tables) -> DataFrame:
     """Forecast ln(orders / comparable orders) per store-day, then restore the level.
 
     Features: weekday, holiday and promotion flags differenced against the
-    comparable day, and the store's mean training log-ratio.
+    comparable day, the store's mean training log-ratio, and the log of the
+    comparable orders: an unusually busy day tends to be followed by a calmer one.
     """
     rows = comparable_day_sales_frame(t).where((F.col("orders") > 0) & (F.col("comparable_orders") > 0))
     cal = calendar_features(t).select("day", F.col("is_holiday").cast("double").alias("h"), F.col("n_promos").cast("double").alias("np"))
@@ -384,6 +385,7 @@ def sales_logratio_frame(t: Tables) -> DataFrame:
     rows = rows.withColumns(
         {
             "target": F.log(F.col("orders").cast("double")) - F.log(F.col("comparable_orders").cast("double")),
+            "log_comparable": F.log(F.col("comparable_orders").cast("double")),
             "h_diff": F.col("h") - F.col("h_c"),
             "np_diff": F.col("np") - F.col("np_c"),
             "weekday": F.weekday("day"),
@@ -399,7 +401,7 @@ def sales_logratio_frame(t: Tables) -> DataFrame:
         0.0, subset=["store_lr", "store_recent_lr"]
     )
     enc = OneHotEncoder(inputCols=["weekday"], outputCols=["wd_vec"], dropLast=True)
-    asm = VectorAssembler(inputCols=["h_diff", "np_diff", "store_lr", "store_recent_lr", "wd_vec"], outputCol="features")
+    asm = VectorAssembler(inputCols=["log_comparable", "h_diff", "np_diff", "store_lr", "store_recent_lr", "wd_vec"], outputCol="features")
     train = rows.where("is_train")
     enc_m = enc.fit(train)
     lr = LinearRegression(labelCol="target", featuresCol="features", regParam=0.05, elasticNetParam=0.0).fit(

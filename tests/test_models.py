@@ -50,8 +50,9 @@ def test_traffic_deliverable_shape(spark, sf001):
     assert d.select("model_date").distinct().count() == 1
 
 
-def test_sales_log_ratio_beats_comparable_day(spark, sf01):
-    f = traffic.store_sales_logratio_forecast(spark, sf01)
+@pytest.mark.parametrize("size", ["sf001", "sf01"])
+def test_sales_log_ratio_beats_comparable_day(spark, size, request):
+    f = traffic.store_sales_logratio_forecast(spark, request.getfixturevalue(size))
     r = f.agg(
         F.avg(F.abs(F.col("actual") - F.col("predicted")) / F.col("actual")).alias("m"),
         F.avg(F.abs(F.col("actual") - F.col("comparable")) / F.col("actual")).alias("c"),
