@@ -1,72 +1,72 @@
 """Customer-value models: BG/NBD (Fader, Hardie and Lee 2005), Pareto/NBD
 (Schmittlein, Morrison and Colombo 1987) and Gamma-Gamma (Fader and Hardie 2013).
 
-Purchase models depend on a customer only through (frequency, recency, age).
-With times measured in whole days those tuples repeat heavily, so the fit runs
-on distinct tuples with counts: a summary whose size is bounded by the number
-of days squared, not by the number of customers.  The Gamma-Gamma fit depends
-on each customer's mean spend; it is fitted on distinct (frequency, spend)
-pairs on the driver while they fit in a bounded buffer, and otherwise by a
-batched pattern search whose likelihood sums run on the executors.
+Each fit maximizes a likelihood that sums over customers.  The sums run on the
+executors, for many trial parameters in one pass; the driver sees only the sums.
+Customers with equal histories are counted together first.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.optimize import nelder_mead
+from basketry.operators.optimize import newton_maximum
+from basketry.session import ensure_checkpoint_dir
 
-DRIVER_FIT_MAX_ROWS = 2_000_000
-_HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
+def log_rising(z, x) -> np.ndarray:
+    """log(Gamma(z + x) / Gamma(z)) for positive arguments, vectorized, exact also where z is huge.
+
+    Stirling's series at z + 8, its large terms subtracted before they are rounded.
+    """
+    z, x = np.asarray(z, dtype=float), np.asarray(x, dtype=float)
+
+    def rest(w):
+        inv2 = 1.0 / (w * w)
+        return (1.0 / 12 - inv2 * (1.0 / 360 - inv2 * (1.0 / 1260 - inv2 / 1680))) / w
 
-def lgamma(x) -> np.ndarray:
-    """log Gamma for positive arguments, vectorized: shift by 8, then Stirling's series."""
-    z = np.asarray(x, dtype=float)
-    shift = np.zeros_like(z)
-    for k in range(8):
-        shift = shift + np.log(z + k)
     w = z + 8.0
-    inv = 1.0 / w
-    inv2 = inv * inv
-    series = inv * (1.0 / 12 - inv2 * (1.0 / 360 - inv2 * (1.0 / 1260 - inv2 / 1680)))
-    return (w - 0.5) * np.log(w) - w + _HALF_LOG_2PI + series - shift
+    first = sum(np.log1p(x / (z + k)) for k in range(8))
+    return x * np.log(w + x) + (w - 0.5) * np.log1p(x / w) - x + rest(w + x) - rest(w) - first
 
 
-def hyp2f1(a, b, c, z, max_terms: int = 5000, tol: float = 1e-14) -> np.ndarray:
-    """Gauss hypergeometric series for |z| < 1, vectorized over its arguments."""
-    a, b, c, z = np.broadcast_arrays(*(np.asarray(v, dtype=float) for v in (a, b, c, z)))
-    term = np.ones_like(z)
+def hyp2f1(a, b, c, z, tol: float = 1e-14) -> np.ndarray:
+    """Gauss hypergeometric series for 0 <= z < 1, vectorized over its arguments.
+
+    Terms shrink by about z each, so every series ends; arguments whose rest is
+    below ``tol`` of their sum leave the loop.
+    """
+    a, b, c, z = (v.ravel() for v in np.broadcast_arrays(*(np.asarray(v, dtype=float) for v in (a, b, c, z))))
+    if np.any((z < 0) | (z >= 1)):
+        raise ValueError("the series needs 0 <= z < 1")
     total = np.ones_like(z)
-    for k in range(max_terms):
-        term = term * (a + k) * (b + k) / ((c + k) * (k + 1)) * z
-        total = total + term
-        if np.all(np.abs(term) <= tol * np.abs(total)):
-            break
+    term, rows, k = np.ones_like(z), np.arange(len(z)), 0
+    while len(rows):
+        term = term * (a[rows] + k) * (b[rows] + k) / ((c[rows] + k) * (k + 1)) * z[rows]
+        total[rows] += term
+        k += 1
+        more = np.abs(term) > tol * np.abs(total[rows]) * (1 - z[rows])
+        term, rows = term[more], rows[more]
     return total
 
 
 # ---- BG/NBD -------------------------------------------------------------------
 
-def bgnbd_loglik(params, x, tx, T, w, xi=None) -> float:
-    """BG/NBD log-likelihood summed over (x, tx, T) tuples with weights ``w``.
-
-    ``xi`` = (distinct x, index of each row's x) lets the log-gamma terms be
-    evaluated once per distinct purchase count.
-    """
+def bgnbd_loglik(params, x, tx, T) -> np.ndarray:
+    """BG/NBD log-likelihood of each (x, tx, T)."""
     r, alpha, a, b = params
-    ux, inv = xi if xi is not None else (x, slice(None))
-    g = (lgamma(r + ux) - lgamma(r) + lgamma(a + b) + lgamma(b + ux) - lgamma(b) - lgamma(a + b + ux))[inv]
+    ux, inv = np.unique(x, return_inverse=True)
+    g = (log_rising(r, ux) + log_rising(b, ux) - log_rising(a + b, ux))[inv]
     a1 = g + r * np.log(alpha)
     a3 = -(r + x) * np.log(alpha + T)
     with np.errstate(divide="ignore", invalid="ignore"):
         a4 = np.where(x > 0, np.log(a) - np.log(np.maximum(b + x - 1, 1e-300)) - (r + x) * np.log(alpha + tx), -np.inf)
-    return float((w * (a1 + np.logaddexp(a3, a4))).sum())
+    return a1 + np.logaddexp(a3, a4)
 
 
 def bgnbd_expected(params, t, x, tx, T) -> np.ndarray:
@@ -123,131 +123,75 @@ def _death_integral_log(r, alpha, s, beta, x, tx, T) -> np.ndarray:
     return out
 
 
-def pareto_loglik(params, x, tx, T, w) -> float:
-    """Pareto/NBD log-likelihood: alive at T, or dropped out after the last purchase.
+def pareto_loglik(params, x, tx, T) -> np.ndarray:
+    """Pareto/NBD log-likelihood of each (x, tx, T): alive at T, or dropped out after the last purchase.
 
     L = Gamma(r + x) alpha^r beta^s / Gamma(r) * [ (alpha + T)^-(r + x) (beta + T)^-s
         + s * integral_tx^T (alpha + u)^-(r + x) (beta + u)^-(s + 1) du ]
     evaluated in log space.
     """
     r, alpha, s, beta = params
-    base = lgamma(r + x) - lgamma(r) + r * np.log(alpha) + s * np.log(beta)
+    base = log_rising(r, x) + r * np.log(alpha) + s * np.log(beta)
     alive = -(r + x) * np.log(alpha + T) - s * np.log(beta + T)
     gone = np.where(T > tx, np.log(s) + _death_integral_log(r, alpha, s, beta, x, tx, T), -np.inf)
-    return float((w * (base + np.logaddexp(alive, gone))).sum())
+    return base + np.logaddexp(alive, gone)
 
 
 # ---- Gamma-Gamma ----------------------------------------------------------------
 
-def gamma_gamma_loglik_terms(params, x, m, xi=None) -> np.ndarray:
+def gamma_gamma_loglik(params, x, m) -> np.ndarray:
+    """Gamma-Gamma log-likelihood of each (purchases, mean spend)."""
     p, q, v = params
-    ux, inv = xi if xi is not None else (x, slice(None))
+    ux, inv = np.unique(x, return_inverse=True)
     px = p * x
-    g = (lgamma(p * ux + q) - lgamma(p * ux))[inv]
-    return g - lgamma(q) + q * np.log(v) + (px - 1) * np.log(m) + px * np.log(x) - (px + q) * np.log(x * m + v)
-
-
-def gamma_gamma_expected(params, x, m) -> np.ndarray:
-    """Conditional expected mean spend; the population mean p v / (q - 1) for x = 0."""
-    p, q, v = params
-    x, m = np.asarray(x, dtype=float), np.asarray(m, dtype=float)
-    pop = p * v / (q - 1)
-    cond = p * (v + x * m) / (p * x + q - 1)
-    return np.where(x > 0, cond, pop)
+    # Gamma(px + q) / (Gamma(px) Gamma(q)), with Gamma(px) = Gamma(px + 1) / px from Gamma(1) = 1
+    g = (log_rising(q, p * ux) - log_rising(1.0, p * ux) + np.log(p * ux))[inv]
+    return g - q * np.log1p(x * m / v) + px * np.log(x / (x * m + v)) + (px - 1) * np.log(m)
 
 
 # ---- fitting ----------------------------------------------------------------------
 
-def purchase_tuples(rfm: DataFrame) -> pd.DataFrame:
-    """Distinct (frequency, recency, T) with counts, as a bounded pandas frame."""
-    g = rfm.groupBy("frequency", "recency", "T").agg(F.count(F.lit(1)).alias("w"))
-    return g.toPandas()
-
+def fit_likelihood(rows: DataFrame, columns: Sequence[str], loglik: Callable, start: Sequence[float]) -> tuple[np.ndarray, float]:
+    """Positive parameters that maximize the sum of ``loglik(parameters, *columns)`` over all rows, and that sum.
 
-def fit_positive(loglik, data: tuple, x0) -> tuple[np.ndarray, float]:
-    """Maximize a log-likelihood over positive parameters (searched on the log scale)."""
-    def neg(theta):
-        # Parameters drifting past e^+-30 sit on a flat ridge of the likelihood.
-        if np.any(np.abs(theta) > 30):
-            return np.inf
-        v = loglik(np.exp(theta), *data)
-        return -v if np.isfinite(v) else np.inf
+    Rows are counted by their values and stored once; each step of the search is
+    two passes over them.  Without rows the start is returned.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    counted = (
+        rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        .repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    )
 
-    theta, val = nelder_mead(neg, np.log(np.asarray(x0, dtype=float)), step=0.5, tol=1e-12, max_iter=4000, restarts=3)
-    return np.exp(theta), -val
+    def sums(points: np.ndarray) -> np.ndarray:
+        def of_part(batches):
+            total = np.zeros(len(points))
+            for part in batches:
+                values = [part[c].to_numpy(float) for c in columns]
+                number = part["_n"].to_numpy(float)
+                with np.errstate(all="ignore"):
+                    total += [number @ loglik(np.exp(point), *values) for point in points]
+            yield pd.DataFrame({"point": np.arange(len(points)), "loglik": total})
 
+        per_point = counted.mapInPandas(of_part, "point int, loglik double").groupBy("point").agg(F.sum("loglik"))
+        return np.array([value for _, value in sorted(per_point.collect())])
 
-def _with_distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ux, inv = np.unique(x, return_inverse=True)
-    return ux, inv
+    best, value = newton_maximum(sums, np.log(np.asarray(start, dtype=float)))
+    return np.exp(best), value
 
 
 def fit_bgnbd(rfm: DataFrame) -> tuple[np.ndarray, float]:
-    d = purchase_tuples(rfm)
-    x = d["frequency"].to_numpy(float)
-    data = (x, d["recency"].to_numpy(float), d["T"].to_numpy(float), d["w"].to_numpy(float), _with_distinct(x))
-    return fit_positive(bgnbd_loglik, data, (1.0, 1.0, 1.0, 1.0))
+    """r, alpha, a and b of BG/NBD, and the log-likelihood."""
+    return fit_likelihood(rfm, ("frequency", "recency", "T"), bgnbd_loglik, (1.0, 1.0, 1.0, 1.0))
 
 
 def fit_pareto(rfm: DataFrame) -> tuple[np.ndarray, float]:
-    d = purchase_tuples(rfm)
-    data = (d["frequency"].to_numpy(float), d["recency"].to_numpy(float), d["T"].to_numpy(float), d["w"].to_numpy(float))
-    return fit_positive(pareto_loglik, data, (1.0, 1.0, 1.0, 1.0))
+    """r, alpha, s and beta of Pareto/NBD, and the log-likelihood."""
+    return fit_likelihood(rfm, ("frequency", "recency", "T"), pareto_loglik, (1.0, 1.0, 1.0, 1.0))
 
 
 def fit_gamma_gamma(rfm: DataFrame) -> np.ndarray:
-    """Fit p, q, v on repeat buyers (frequency > 0 and positive spend)."""
-    rep = rfm.where((F.col("frequency") > 0) & (F.col("money") > 0)).groupBy("frequency", "money").agg(
-        F.count(F.lit(1)).alias("w")
-    )
-    n = rep.count()
-    if n <= DRIVER_FIT_MAX_ROWS:
-        d = rep.toPandas()
-        x, m, w = d["frequency"].to_numpy(float), d["money"].to_numpy(float), d["w"].to_numpy(float)
-
-        xi = _with_distinct(x)
-
-        def ll(params, x, m, w):
-            return float((w * gamma_gamma_loglik_terms(params, x, m, xi)).sum())
-
-        params, _ = fit_positive(ll, (x, m, w), (1.0, 2.0, 1.0))
-        return params
-    return _fit_gamma_gamma_distributed(rep)
-
-
-def _batch_loglik(rep: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """Sum of Gamma-Gamma log-likelihoods for every candidate, in one pass over the rows."""
-    cands = candidates.copy()
-    k = len(cands)
-
-    def part(batches):
-        acc = np.zeros(k)
-        for pdf in batches:
-            x, m, w = (pdf[c].to_numpy(float) for c in ("frequency", "money", "w"))
-            for i in range(k):
-                acc[i] += float((w * gamma_gamma_loglik_terms(cands[i], x, m)).sum())
-        yield pd.DataFrame({"i": np.arange(k), "ll": acc})
-
-    rows = rep.mapInPandas(part, "i long, ll double").groupBy("i").agg(F.sum("ll").alias("ll")).collect()
-    out = np.full(k, -np.inf)
-    for r in rows:
-        out[int(r["i"])] = r["ll"]
-    return out
-
-
-def _fit_gamma_gamma_distributed(rep: DataFrame, iters: int = 200) -> np.ndarray:
-    """Compass search on log-parameters; each step scores 2d + 1 candidates in one pass."""
-    theta = np.log(np.array([1.0, 2.0, 1.0]))
-    step = 1.0
-    best = _batch_loglik(rep, np.exp(theta[None, :]))[0]
-    for _ in range(iters):
-        moves = [theta] + [theta + s * step * e for e in np.eye(3) for s in (1, -1)]
-        vals = _batch_loglik(rep, np.exp(np.array(moves)))
-        i = int(np.argmax(vals))
-        if vals[i] > best + 1e-12:
-            theta, best = moves[i], vals[i]
-        else:
-            step /= 2
-            if step < 1e-9:
-                break
-    return np.exp(theta)
+    """p, q and v of Gamma-Gamma, from repeat buyers with a positive spend."""
+    repeat = rfm.where((F.col("frequency") > 0) & (F.col("money") > 0))
+    return fit_likelihood(repeat, ("frequency", "money"), gamma_gamma_loglik, (1.0, 2.0, 1.0))[0]

@@ -30,24 +30,17 @@ def ridge_predict(model: tuple[float, np.ndarray], x: np.ndarray) -> np.ndarray:
     return b + x @ w
 
 
-def ridge_choose(
-    x: np.ndarray, y: np.ndarray, folds: np.ndarray, alphas: Sequence[float]
-) -> tuple[float, float]:
-    """Penalty with the lowest pooled held-out squared error over the given folds (ties: smaller)."""
-    best, best_err = alphas[0], np.inf
-    for a in alphas:
-        sse, n = 0.0, 0
-        for f in np.unique(folds):
-            tr, te = folds != f, folds == f
-            if tr.sum() < 2 or te.sum() == 0:
-                continue
-            m = ridge_fit(x[tr], y[tr], a)
-            sse += float(((y[te] - ridge_predict(m, x[te])) ** 2).sum())
-            n += int(te.sum())
-        err = sse / n if n else np.inf
-        if err < best_err - 1e-12:
-            best, best_err = a, err
-    return best, best_err
+def ridge_choose(x: np.ndarray, y: np.ndarray, periods: np.ndarray, alphas: Sequence[float]) -> float:
+    """Penalty with the lowest squared error when each period is predicted from those before it.
+
+    Ties, and too few rows to tell, give the first penalty.
+    """
+    errors = np.zeros(len(alphas))
+    for period in np.unique(periods):
+        before, now = periods < period, periods == period
+        if before.sum() >= 2:
+            errors += [((y[now] - ridge_predict(ridge_fit(x[before], y[before], a), x[now])) ** 2).sum() for a in alphas]
+    return alphas[int(errors.argmin())]
 
 
 def stumps_fit(

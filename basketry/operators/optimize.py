@@ -1,4 +1,4 @@
-"""A compact Nelder-Mead minimizer for likelihood fits over bounded summaries."""
+"""Optimizers for likelihood fits: Nelder-Mead over bounded summaries, and a Newton search whose sums run elsewhere."""
 
 from __future__ import annotations
 
@@ -56,3 +56,49 @@ def _nm_once(f, x0, step, tol, max_iter):
                 values = [values[0]] + [_safe(f, x) for x in simplex[1:]]
     i = int(np.argmin(values))
     return simplex[i], values[i]
+
+
+# Distance of the points from which derivatives are taken; parameters are logarithms.
+NEARBY = 1e-2
+# Beyond this distance from 0 the likelihood of a logarithm is taken as flat.
+FARTHEST = 30.0
+LONGEST_STEP = 8.0
+
+
+def newton_maximum(
+    f: Callable[[np.ndarray], np.ndarray], x0: np.ndarray, tol: float = 1e-9, max_steps: int = 100
+) -> tuple[np.ndarray, float]:
+    """Maximize a smooth function that is costly to call but takes many points at once.
+
+    ``f`` gets one point per row.  A step calls it twice: for the derivatives,
+    then for Newton steps of several lengths, of which the best counts.  The
+    search ends when a step gains less than ``tol`` of the value: near the top
+    the next would gain its square, and on an endless ridge little is left.
+    """
+    x, n = np.asarray(x0, dtype=float), len(x0)
+    unit = NEARBY * np.eye(n)
+    pairs = [(i, j) for i in range(n) for j in range(i)]
+    around = np.array([np.zeros(n), *unit, *-unit, *2 * unit, *-2 * unit, *[s * (unit[i] + unit[j]) for s in (1, -1) for i, j in pairs]])
+    for _ in range(max_steps):
+        value, *rest = f(x + around)
+        up, down, up2, down2, both, neither = np.split(np.array(rest), [n, 2 * n, 3 * n, 4 * n, 4 * n + len(pairs)])
+        slope = (8 * (up - down) - (up2 - down2)) / (12 * NEARBY)
+        curve = np.diag((up + down - 2 * value) / NEARBY**2)
+        for k, (i, j) in enumerate(pairs):
+            mixed = both[k] + neither[k] - up[i] - up[j] - down[i] - down[j] + 2 * value
+            curve[i, j] = curve[j, i] = mixed / (2 * NEARBY**2)
+        if not np.isfinite(curve).all():
+            break
+        size, axes = np.linalg.eigh(curve)
+        size, along = np.abs(size), axes.T @ slope
+        largest = max(size.max(), 1e-12)
+        steps = [axes @ (along / (size + damping * largest)) for damping in (1e-9, 1e-6, 1e-4, 1e-2, 1e-1, 1, 10)]
+        steps += [scale * steps[0] for scale in (0.25, 0.5, 2, 4, 8)]
+        steps = [s * min(1, LONGEST_STEP / max(np.linalg.norm(s), 1e-300)) for s in steps]
+        trial = np.clip(x + np.array(steps), -FARTHEST, FARTHEST)
+        values = np.nan_to_num(f(trial), nan=-np.inf)
+        gain = values.max() - value
+        x = trial[values.argmax()] if gain > 0 else x
+        if gain <= tol * (abs(value) + 1):
+            break
+    return x, float(f(x[None])[0])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.clv import bgnbd_expected, fit_bgnbd, fit_gamma_gamma, fit_pareto
 from basketry.plans.orders import rfm_frame
+from basketry.session import ensure_checkpoint_dir
 from basketry.sources.tables import Tables
 
 HORIZON_WEEKS = 4.0
@@ -22,7 +23,8 @@ def rfm_weeks(t: Tables) -> DataFrame:
 
 
 def clv_frame(t: Tables, horizon: float = HORIZON_WEEKS) -> tuple[DataFrame, dict]:
-    rfm = rfm_weeks(t).cache()
+    ensure_checkpoint_dir(t.spark)
+    rfm = rfm_weeks(t).checkpoint()
     bg, bg_ll = fit_bgnbd(rfm)
     gg = fit_gamma_gamma(rfm)
     r, alpha, a, b = (float(v) for v in bg)

@@ -142,30 +142,44 @@ TRAIN_SCORE_SCHEMA = (
 )
 
 
+LABEL_AHEAD = dt.timedelta(hours=GAP_OFFSETS["label"])
+
+
+def _features(rows: pd.DataFrame) -> np.ndarray:
+    return rows[list(MODEL_FEATURES)].fillna(0.0).to_numpy(float)
+
+
+def _known_before(rows: pd.DataFrame, moment: dt.datetime) -> pd.DataFrame:
+    """Rows whose label, a later hour's gap, lies before ``moment``."""
+    return rows[(rows["hour_start"] + LABEL_AHEAD < moment) & rows["label"].notna()]
+
+
+def _fit_models(rows: pd.DataFrame, alphas=RIDGE_ALPHAS, alpha: float | None = None):
+    """Ridge line, its penalty (chosen by predicting each week from the weeks before) and boosted stumps."""
+    x, y = _features(rows), rows["label"].to_numpy(float)
+    if alpha is None:
+        weeks = ((rows["hour_start"] - rows["hour_start"].min()).dt.days // 7).to_numpy()
+        alpha = ridge_choose(x, y, weeks, alphas)
+    return ridge_fit(x, y, alpha), alpha, stumps_fit(x, y)
+
+
 def _fit_zone(as_of: dt.datetime):
     holdout_start = as_of - dt.timedelta(days=HOLDOUT_DAYS)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour_start")
         score_row = pdf[pdf["hour_start"] == as_of]
-        train_all = pdf[(pdf["hour_start"] < as_of) & pdf["label"].notna()]
-        x_all = train_all[list(MODEL_FEATURES)].fillna(0.0).to_numpy(float)
-        y_all = train_all["label"].to_numpy(float)
-        is_hold = (train_all["hour_start"] >= holdout_start).to_numpy()
-        xtr, ytr, xte, yte = x_all[~is_hold], y_all[~is_hold], x_all[is_hold], y_all[is_hold]
-        weeks = ((train_all["hour_start"][~is_hold] - train_all["hour_start"].min()).dt.days // 7).to_numpy()
-        alpha, _ = ridge_choose(xtr, ytr, weeks, RIDGE_ALPHAS) if len(ytr) > 2 else (RIDGE_ALPHAS[0], None)
-        r_hold = ridge_fit(xtr, ytr, alpha)
-        t_hold = stumps_fit(xtr, ytr)
+        held = pdf[(pdf["hour_start"] >= holdout_start) & (pdf["hour_start"] < as_of) & pdf["label"].notna()]
+        xte, yte = _features(held), held["label"].to_numpy(float)
+        r_hold, alpha, t_hold = _fit_models(_known_before(pdf, holdout_start))
 
         def mae(p, y):
             return float(np.abs(p - y).mean()) if len(y) else None
 
-        naive_te = train_all[is_hold]["naive"].fillna(0.0).to_numpy(float)
-        r_final = ridge_fit(x_all, y_all, alpha)
-        t_final = stumps_fit(x_all, y_all)
+        naive_te = held["naive"].fillna(0.0).to_numpy(float)
+        r_final, _, t_final = _fit_models(_known_before(pdf, as_of), alpha=alpha)
         if len(score_row):
-            xs = score_row[list(MODEL_FEATURES)].fillna(0.0).to_numpy(float)
+            xs = _features(score_row)
             ridge_pred = round(float(ridge_predict(r_final, xs)[0]), 1)
             trees_pred = round(float(stumps_predict(t_final, xs)[0]), 1)
         else:
@@ -188,15 +202,10 @@ def _fit_zone(as_of: dt.datetime):
     return fit
 
 
-def train_score_frame(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per zone: ridge (penalty chosen on weekly folds) and boosted stumps, trained on the
-    49 days before ``as_of`` with the last 7 held out, then refit and scored at ``as_of``.
-
-    Rows are shuffled by zone and each zone is fitted in its own task; a zone
-    holds at most 49 x 24 rows, however large the order table grows.
-    """
+def model_rows(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Gap features of the 49 days up to ``as_of``, with the hour of day as a point on a circle."""
     start = as_of - dt.timedelta(days=TRAIN_DAYS)
-    f = gap_features_frame(t).where(
+    return gap_features_frame(t).where(
         (F.col("hour_start") >= F.lit(start)) & (F.col("hour_start") <= F.lit(as_of))
     ).withColumns(
         {
@@ -204,6 +213,16 @@ def train_score_frame(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFram
             "hour_cos": F.cos(2 * np.pi * F.hour("hour_start") / 24.0),
         }
     )
+
+
+def train_score_frame(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per zone: ridge (penalty chosen by predicting weeks from earlier ones) and boosted stumps, trained on the
+    49 days before ``as_of`` with the last 7 held out, then refit and scored at ``as_of``.
+
+    Rows are shuffled by zone and each zone is fitted in its own task; a zone
+    holds at most 49 x 24 rows, however large the order table grows.
+    """
+    f = model_rows(t, as_of)
     has_now = f.where(F.col("hour_start") == F.lit(as_of)).select("zone_id").distinct()
     rows = f.join(has_now, "zone_id", "left_semi")
     return rows.groupBy("zone_id").applyInPandas(_fit_zone(as_of), TRAIN_SCORE_SCHEMA)
@@ -219,6 +238,57 @@ def gap_forecast_train_score(spark: SparkSession, data_dir: str, as_of: dt.datet
     )
 
 
+BACKTEST_WEEKS = 3
+BACKTEST_ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+BACKTEST_SCHEMA = (
+    "zone_id long, hour_start timestamp_ntz, week_start timestamp_ntz, label double, naive double, "
+    "ridge double, trees double"
+)
+
+
+def _backtest_zone(as_of: dt.datetime):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("hour_start")
+        weeks = []
+        for back in range(BACKTEST_WEEKS, 0, -1):
+            start = as_of - dt.timedelta(days=7 * back)
+            inside = (pdf["hour_start"] >= start) & (pdf["hour_start"] < start + dt.timedelta(days=7))
+            week = pdf[inside & pdf["label"].notna()].assign(week_start=start, ridge=None, trees=None)
+            known = _known_before(pdf, start)
+            if len(known) and len(week):
+                ridge, _, trees = _fit_models(known, BACKTEST_ALPHAS)
+                x = _features(week)
+                week = week.assign(ridge=ridge_predict(ridge, x), trees=stumps_predict(trees, x))
+            weeks.append(week.astype({"ridge": float, "trees": float}))
+        return pd.concat(weeks)[["zone_id", "hour_start", "week_start", "label", "naive", "ridge", "trees"]]
+
+    return run
+
+
+def gap_model_backtest(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Gap forecasts of three past weeks, by both models and the naive value, next to what happened.
+
+    For each week the models learn only from labels known before it began.
+    """
+    return model_rows(Tables(spark, data_dir), as_of).groupBy("zone_id").applyInPandas(
+        _backtest_zone(as_of), BACKTEST_SCHEMA
+    )
+
+
+def gap_backtest_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How well each model and the naive value did in the backtest, over the hours that all of them predict:
+    mean absolute error, correlation, sign accuracy, precision and weighted percentage error."""
+    models = ("naive", "ridge", "trees")
+    hours = gap_model_backtest(spark, data_dir, as_of).dropna(subset=models)
+    long = hours.select("label", F.explode(F.create_map(*[x for m in models for x in (F.lit(m), F.col(m))])).alias("model", "predicted"))
+    error = long.groupBy("model").agg(F.avg(F.abs(F.col("label") - F.col("predicted"))).alias("mae"))
+    return (
+        error.join(direction_scores(long, ["model"], "label", "predicted"), "model")
+        .join(weighted_ape(long, ["model"], "label", "predicted"), "model")
+        .select("model", "n", "mae", "corr", "sign_accuracy", "precision", "weighted_ape")
+    )
+
+
 def run_gap_job(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                 previous_forecasts: str | None = None, version: str | None = None) -> str:
     """Train, save one model per zone, and upsert the +3 h forecasts into the forecast table.

@@ -5,10 +5,11 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators.clv import bgnbd_loglik, fit_positive, pareto_loglik
+from basketry.operators.clv import fit_bgnbd, fit_gamma_gamma, fit_pareto, hyp2f1, pareto_loglik
 from basketry.operators.mixed import reml_objective
 from basketry.plans import churn, conversion, customer_value, demand, gap, traffic, trips, wages, workforce
 
@@ -180,7 +181,7 @@ def test_pareto_likelihood_against_numeric_integral():
     x = np.array([0.0, 2.0, 7.0, 30.0])
     tx = np.array([0.0, 5.0, 20.0, 40.0])
     T = np.array([30.0, 30.0, 52.0, 60.0])
-    got = [pareto_loglik((r, alpha, s, beta), x[i:i + 1], tx[i:i + 1], T[i:i + 1], np.ones(1)) for i in range(4)]
+    got = pareto_loglik((r, alpha, s, beta), x, tx, T)
     for i in range(4):
         u = np.linspace(tx[i], T[i], 400001)
         f = (alpha + u) ** -(r + x[i]) * (beta + u) ** -(s + 1)
@@ -192,7 +193,14 @@ def test_pareto_likelihood_against_numeric_integral():
         assert got[i] == pytest.approx(math.log(like), rel=1e-9)
 
 
-def test_bgnbd_recovers_planted_parameters():
+def test_hypergeometric_series_converges_near_one():
+    # 2F1(1, 1; 2; z) = -ln(1 - z) / z
+    z = np.array([0.0, 0.5, 0.999, 0.9999])
+    expected = [1.0, *(-np.log1p(-z[1:]) / z[1:])]
+    assert hyp2f1(1, 1, 2, z) == pytest.approx(expected, rel=1e-9)
+
+
+def test_bgnbd_recovers_planted_parameters(spark):
     rng = np.random.default_rng(11)
     r, alpha, a, b = 0.6, 3.0, 0.8, 2.5
     n = 20000
@@ -211,10 +219,34 @@ def test_bgnbd_recovers_planted_parameters():
             if rng.uniform() < p[i]:
                 break
         xs[i], txs[i] = x, last
-    params, _ = fit_positive(bgnbd_loglik, (xs, txs, T, np.ones(n)), (1.0, 1.0, 1.0, 1.0))
+    params, _ = fit_bgnbd(spark.createDataFrame(pd.DataFrame({"frequency": xs, "recency": txs, "T": T})))
     assert params == pytest.approx([r, alpha, a, b], rel=0.25)
 
 
+def test_pareto_recovers_planted_parameters(spark):
+    rng = np.random.default_rng(12)
+    r, alpha, s, beta = 1.2, 5.0, 1.5, 20.0
+    n = 20000
+    lam, mu = rng.gamma(r, 1 / alpha, n), rng.gamma(s, 1 / beta, n)
+    T = rng.uniform(30, 80, n)
+    active = np.minimum(T, rng.exponential(1 / mu))
+    x = rng.poisson(lam * active)
+    # The last of x uniform purchase times.
+    tx = np.where(x > 0, active * rng.uniform(size=n) ** (1 / np.maximum(x, 1)), 0.0)
+    params, _ = fit_pareto(spark.createDataFrame(pd.DataFrame({"frequency": x, "recency": tx, "T": T})))
+    assert params == pytest.approx([r, alpha, s, beta], rel=0.25)
+
+
+def test_gamma_gamma_recovers_planted_parameters(spark):
+    rng = np.random.default_rng(13)
+    p, q, v = 6.0, 4.0, 15.0
+    x = rng.integers(1, 20, 30000)
+    money = rng.gamma(p * x, 1 / (x * rng.gamma(q, 1 / v, len(x))))
+    params = fit_gamma_gamma(spark.createDataFrame(pd.DataFrame({"frequency": x, "money": money})))
+    # Standard errors of p, q and v are 6%, 1% and 6% for these many buyers.
+    assert params == pytest.approx([p, q, v], rel=0.2) and params[1] == pytest.approx(q, rel=0.04)
+
+
 def test_clv_outputs(spark, sf001):
     c = customer_value.customer_lifetime_value(spark, sf001)
     r = c.agg(F.min("expected_purchases").alias("p"), F.min("expected_money").alias("m"), F.count("*").alias("n")).first()
@@ -268,3 +300,16 @@ def test_gap_models_not_worse_than_naive(spark, sf01):
     m = gap.train_score_frame(Tables(spark, sf01)).toPandas()
     best = np.minimum(m["ridge_holdout_mae"], m["trees_holdout_mae"])
     assert best.mean() <= m["naive_holdout_mae"].mean()
+
+
+def test_gap_backtest_beats_naive(spark, sf01):
+    report = {r["model"]: r for r in gap.gap_backtest_report(spark, sf01).collect()}
+    assert report["naive"]["n"] >= 500
+    assert max(report["ridge"]["mae"], report["trees"]["mae"]) < report["naive"]["mae"]
+
+
+def test_gap_models_learn_only_labels_known_in_time():
+    hours = pd.date_range("2025-06-01", periods=48, freq="h")
+    rows = pd.DataFrame({"hour_start": hours, "label": 1.0})
+    known = gap._known_before(rows, hours[24])
+    assert known["hour_start"].max() == hours[20]
