@@ -3,7 +3,8 @@ in the next 28 days, and the effect of lost demand on churn."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.aggregates import grouped_quantile
@@ -126,7 +127,11 @@ def inter_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stable_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort users whose type code on the first and last visit day of the window agrees."""
-    s = cohort_sessions(Tables(spark, data_dir)).where(_in_feature_window() & F.col("user_type").isNotNull())
+    return stable_type_frame(Tables(spark, data_dir))
+
+
+def stable_type_frame(t: Tables) -> DataFrame:
+    s = cohort_sessions(t).where(_in_feature_window() & F.col("user_type").isNotNull())
     code = F.create_map(*[x for k, v in TYPE_CODES.items() for x in (F.lit(k), F.lit(v))])[F.col("user_type")]
     daily = s.groupBy("user_id", "date").agg(F.max(code).alias("code"))
     per = daily.groupBy("user_id").agg(
@@ -313,3 +318,114 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "scaler_sd": {k: s for k, (_, s) in rep["scaler"].items()},
     }
     return report_frame(spark, flat)
+
+
+# Lower edges of the ranges of lost demand.
+LOSS_RANGES = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 20, 40, 60, 80)
+
+
+def _loss_range(loss: Column) -> Column:
+    """Greatest edge up to the value; values below the first edge belong to it."""
+    return F.greatest(F.lit(LOSS_RANGES[0]), *[F.when(loss >= e, F.lit(e)) for e in LOSS_RANGES]).cast("double")
+
+
+def loss_range_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate of sessions and churn rate of users per customer type and range of lost demand."""
+    t = Tables(spark, data_dir)
+    converted = sessions_once(t, ["user_type", "lost_estimate", "converted"]).where(F.col("lost_estimate").isNotNull()).select(
+        F.lit("converted").alias("outcome"), "user_type", _loss_range(F.col("lost_estimate")).alias("range_from"),
+        F.col("converted").alias("_hit"),
+    )
+    names = F.create_map(*[x for name, code in TYPE_CODES.items() for x in (F.lit(code), F.lit(name))])
+    loss = F.round(F.col("loss_unconverted") / F.col("visit_days"), 6)
+    churned = (
+        stable_type_frame(t).join(cohort_features_frame(t), "user_id").join(retention_frame(t), "user_id")
+        .select(
+            F.lit("churned").alias("outcome"), names[F.col("type_code")].alias("user_type"),
+            _loss_range(loss).alias("range_from"), F.col("churned").alias("_hit"),
+        )
+    )
+    return converted.unionByName(churned).groupBy("outcome", "user_type", "range_from").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("_hit").cast("double")).alias("rate")
+    )
+
+
+LOSS_RANGE_RATES_SQL = f"""
+WITH edges AS (SELECT unnest([{", ".join(map(str, LOSS_RANGES))}]) AS edge),
+u AS (
+  SELECT 'converted' AS outcome, user_type, lost_estimate AS loss, converted AS hit
+  FROM (SELECT DISTINCT * FROM sessions) WHERE lost_estimate IS NOT NULL
+  UNION ALL
+  SELECT 'churned', ['new', 'occasional', 'regular', 'power'][t.type_code], round(f.loss_unconverted / f.visit_days, 6), r.churned
+  FROM ({STABLE_USER_TYPE_SQL}) t JOIN ({CHURN_COHORT_FEATURES_SQL}) f USING (user_id)
+  JOIN ({RETENTION_LABELS_SQL}) r USING (user_id)
+)
+SELECT outcome, user_type, CAST((SELECT max(edge) FROM edges WHERE edge <= greatest(loss, 0)) AS DOUBLE) AS range_from,
+       count(*) AS n, avg(CAST(hit AS DOUBLE)) AS rate
+FROM u GROUP BY ALL
+"""
+
+EFFECT_FEATURES = ("loss_per_visit_day", "visit_days", "order_days", "n_stores")
+FEWEST_USERS = len(EFFECT_FEATURES) + 2
+
+
+def least_squares_terms(n: int, zz: np.ndarray, zy: np.ndarray, yy: float, mean: float) -> tuple[list, float | None]:
+    """(coefficient, standard error, t) of the intercept and each z-scored feature, and R-squared.
+
+    ``zz`` and ``zy`` are the features' products with each other and with the
+    centered target.  A feature without spread, or that those before it
+    determine, has no values.
+    """
+    used: list[int] = []
+    for i in range(len(zy)):
+        before = zz[np.ix_(used, used)]
+        left = zz[i, i] - (zz[i, used] @ np.linalg.solve(before, zz[used, i]) if used else 0.0)
+        if left > 1e-9 * n:
+            used.append(i)
+    inverse = np.linalg.inv(zz[np.ix_(used, used)])
+    weights = inverse @ zy[used]
+    rest = yy - weights @ zy[used]
+    rest = rest if rest > 1e-12 * yy else 0.0
+    noise = rest / (n - len(used) - 1)
+
+    def term(value: float, error: float):
+        return float(value), float(error), float(value / error) if error > 0 else None
+
+    terms: list = [term(mean, np.sqrt(noise / n))] + [(None, None, None)] * len(zy)
+    for k, i in enumerate(used):
+        terms[i + 1] = term(weights[k], np.sqrt(noise * inverse[k, k]))
+    return terms, float(1 - rest / yy) if yy > 0 else None
+
+
+def visit_change_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of lost demand and early behavior on the change in visits, by least squares per customer type.
+
+    Each type's sums of products are one aggregate; only these reach the driver.
+    """
+    t = Tables(spark, data_dir)
+    names, y = EFFECT_FEATURES, F.col("visit_change")
+    rows = (
+        stable_type_frame(t).join(cohort_features_frame(t), "user_id").join(retention_frame(t), "user_id")
+        .withColumn("loss_per_visit_day", F.col("loss_unconverted") / F.col("visit_days"))
+        .select("type_code", y.cast("double"), *[F.col(c).cast("double") for c in names])
+    )
+    stats = rows.groupBy("type_code").agg(
+        F.avg(y).alias("_mean"), *[F.avg(c).alias(f"_mean_{c}") for c in names], *[F.stddev_samp(c).alias(f"_sd_{c}") for c in names]
+    )
+    z = {c: F.coalesce(F.try_divide(F.col(c) - F.col(f"_mean_{c}"), F.col(f"_sd_{c}")), F.lit(0.0)) for c in names}
+    scaled = rows.join(stats, "type_code").select("type_code", "_mean", (y - F.col("_mean")).alias("_y"), *[v.alias(c) for c, v in z.items()])
+    columns = [*names, "_y"]
+    sums = scaled.groupBy("type_code").agg(
+        F.count(F.lit(1)).alias("n"), F.first("_mean").alias("mean"),
+        F.array(*[F.sum(F.col(a) * F.col(b)) for a in columns for b in columns]).alias("products"),
+    )
+    out = []
+    for code, n, mean, products in sums.collect():
+        terms, r2 = [(None, None, None)] * len(columns), None
+        if n >= FEWEST_USERS:
+            p = np.array(products).reshape(len(columns), -1)
+            terms, r2 = least_squares_terms(n, p[:-1, :-1], p[:-1, -1], p[-1, -1], mean)
+        out += [(code, name, *values, r2, n) for name, values in zip(("intercept", *names), terms)]
+    return spark.createDataFrame(
+        out, "type_code int, term string, coefficient double, std_error double, t_value double, r2 double, n long"
+    )

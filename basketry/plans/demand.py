@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import holiday_window_features
-from basketry.functions.timefn import to_local, week_start
+from basketry.functions.timefn import month_id, to_local, week_start
 from basketry.operators.relational import day_number, time_lags
 from basketry.plans.common import delivered_orders, sessions_once, with_local
 from basketry.sources.tables import Tables
@@ -357,3 +357,83 @@ SELECT tg.zone_id, tg.day, tg.hour, coalesce(p.share, 0.0) AS share, tg.daily *
        coalesce(h.served, 0) AS actual
 FROM tg LEFT JOIN p USING (zone_id, season, weekday, hour) LEFT JOIN h USING (zone_id, day, hour)
 """
+
+
+def _season_group() -> F.Column:
+    """1: June to August, 2: September and October, 3: November to February, 4: March to May."""
+    month = F.month("day")
+    return F.when(month.between(6, 8), 1).when(month.between(9, 10), 2).when(month.between(3, 5), 4).otherwise(3)
+
+
+def hourly_demand_error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much error splitting a daily forecast into hours adds, per zone and month.
+
+    Hourly shares are means over the training days of a season group and weekday;
+    demand of the same weekday a week earlier stands in for the daily forecast.
+    """
+    t = Tables(spark, data_dir)
+    lost = with_local(sessions_once(t, ["zone_id", "started_at", "lost_estimate"]), t, "started_at", "_l").select(
+        "zone_id", F.to_date("_l").alias("day"), F.hour("_l").alias("hour"), F.coalesce("lost_estimate", F.lit(0.0)).alias("amount")
+    )
+    served = hourly_served(t).select("zone_id", "day", "hour", F.col("served").cast("double").alias("amount"))
+    hourly = served.unionByName(lost).groupBy("zone_id", "day").agg(
+        F.sum("amount").alias("daily"), *[F.sum(F.when(F.col("hour") == h, F.col("amount")).otherwise(0.0)).alias(f"_{h}") for h in range(24)]
+    ).select("zone_id", "day", "daily", F.array(*[f"_{h}" for h in range(24)]).alias("hours"))
+    days = time_lags(hourly, ["zone_id"], day_number("day"), "daily", {"forecast": -7}).where("daily > 0").withColumns(
+        {"season": _season_group(), "weekday": F.weekday("day")}
+    )
+    keys = ["zone_id", "season", "weekday"]
+    profile = days.where(F.col("day") <= F.lit(TRAIN_END).cast("date")).groupBy(*keys).agg(
+        F.array(*[F.avg(F.col("hours")[h] / F.col("daily")) for h in range(24)]).alias("shares")
+    )
+    test = days.where(
+        F.col("day").between(F.lit(TEST_START).cast("date"), F.lit(TEST_END).cast("date")) & F.col("forecast").isNotNull()
+    ).join(profile, keys, "left")
+    off = sum(
+        F.when(F.col("hours")[h] > 0, F.abs(F.col("forecast") * F.coalesce(F.col("shares")[h], F.lit(0.0)) - F.col("hours")[h])).otherwise(0.0)
+        for h in range(24)
+    )
+    errors = test.groupBy("zone_id", month_id("day").alias("month_id")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg(off / F.col("daily")).alias("hourly_wape"),
+        F.avg(F.abs(F.col("forecast") - F.col("daily")) / F.col("daily")).alias("daily_ape"),
+    )
+    return errors.withColumn("error_ratio", F.try_divide("hourly_wape", "daily_ape"))
+
+
+HOURLY_DEMAND_ERROR_RATIO_SQL = """
+WITH cur AS (
+  SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
+),
+e AS (
+  SELECT zone_id, timezone(time_zone, created_at AT TIME ZONE 'UTC') AS l, 1.0 AS amount
+  FROM cur JOIN zones USING (zone_id) WHERE state = 'delivered'
+  UNION ALL
+  SELECT zone_id, timezone(time_zone, started_at AT TIME ZONE 'UTC'), coalesce(lost_estimate, 0.0)
+  FROM (SELECT DISTINCT * FROM sessions) JOIN zones USING (zone_id)
+),
+h AS (SELECT zone_id, CAST(l AS DATE) AS day, hour(l) AS hour, sum(CAST(amount AS DOUBLE)) AS demand FROM e GROUP BY ALL),
+d AS (
+  SELECT zone_id, day, sum(demand) AS daily, isodow(day) AS weekday,
+         CASE WHEN month(day) IN (6, 7, 8) THEN 1 WHEN month(day) IN (9, 10) THEN 2 WHEN month(day) IN (3, 4, 5) THEN 4 ELSE 3 END AS season
+  FROM h GROUP BY ALL
+),
+n AS (SELECT zone_id, season, weekday, count(*) AS n FROM d WHERE daily > 0 AND day <= DATE '2025-03-31' GROUP BY ALL),
+p AS (
+  SELECT zone_id, season, weekday, hour, sum(demand / daily) / any_value(n) AS share
+  FROM h JOIN d USING (zone_id, day) JOIN n USING (zone_id, season, weekday)
+  WHERE daily > 0 AND day <= DATE '2025-03-31' GROUP BY ALL
+),
+t AS (
+  SELECT d.*, f.daily AS forecast FROM d JOIN d f ON f.zone_id = d.zone_id AND f.day = d.day - 7
+  WHERE d.daily > 0 AND d.day BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
+),
+x AS (
+  SELECT t.zone_id, t.day, any_value(t.daily) AS daily, any_value(t.forecast) AS forecast,
+         sum(CASE WHEN h.demand > 0 THEN abs(t.forecast * coalesce(p.share, 0) - h.demand) ELSE 0 END) AS off
+  FROM t JOIN h USING (zone_id, day) LEFT JOIN p USING (zone_id, season, weekday, hour) GROUP BY ALL
+)
+SELECT zone_id, CAST(year(day) * 100 + month(day) AS INTEGER) AS month_id, count(*) AS n_days, avg(off / daily) AS hourly_wape,
+       avg(abs(forecast - daily) / daily) AS daily_ape,
+       CASE WHEN avg(abs(forecast - daily) / daily) <> 0 THEN avg(off / daily) / avg(abs(forecast - daily) / daily) END AS error_ratio
+FROM x GROUP BY ALL
+"""

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.mathfn import seeded_hash
+from basketry.functions.mathfn import correlation, seeded_hash
 from basketry.functions.tiers import decile_tier
 from basketry.functions.timefn import to_local
 from basketry.operators.ranking import global_row_number
-from basketry.operators.relational import latest_per_key
+from basketry.operators.relational import hour_number, latest_per_key, time_lags
 from basketry.plans.common import delivered_orders
-from basketry.plans.demand import region_lost_demand_frame
+from basketry.plans.demand import ZONE_DAILY_DEMAND_SQL, region_lost_demand_frame, zone_daily_demand_frame
 from basketry.plans.dimensions import customer_zones_frame
 from basketry.plans.orders import zone_late_rates_frame, zone_size_frame
 from basketry.sources.tables import Tables
@@ -419,3 +419,59 @@ FROM p
 
 
 REGION_RANDOMIZATION_SQL = _region_assignment_sql()
+
+
+POWER_DAYS = ("2025-05-04", "2025-06-28")
+
+
+def region_arm_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each experiment arm's daily lost-demand ratio over eight weeks."""
+    t = Tables(spark, data_dir)
+    arms = region_assignment(t).select("region_id", "arm").join(t.zones.select("zone_id", "region_id"), "region_id")
+    first, last = (F.lit(d).cast("date") for d in POWER_DAYS)
+    daily = zone_daily_demand_frame(t).where(F.col("day").between(first, last)).join(arms, "zone_id").groupBy("arm", "day").agg(
+        F.coalesce(F.try_divide(F.sum("lost"), F.sum("demand")), F.lit(1.0)).alias("_ratio")
+    )
+    return daily.groupBy("arm").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("_ratio").alias("mean_ratio"), F.stddev_samp("_ratio").alias("std_ratio")
+    )
+
+
+REGION_ARM_LOST_DEMAND_SQL = f"""
+WITH a AS ({REGION_RANDOMIZATION_SQL}),
+d AS (
+  SELECT arm, day, CASE WHEN sum(demand) = 0 THEN 1.0 ELSE sum(lost) / sum(demand) END AS ratio
+  FROM ({ZONE_DAILY_DEMAND_SQL}) JOIN zones USING (zone_id) JOIN a USING (region_id)
+  WHERE day BETWEEN DATE '{POWER_DAYS[0]}' AND DATE '{POWER_DAYS[1]}' GROUP BY ALL
+)
+SELECT arm, count(*) AS n_days, avg(ratio) AS mean_ratio, stddev_samp(ratio) AS std_ratio FROM d GROUP BY arm
+"""
+
+
+def supply_week_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each zone's hourly availability and eligible workers with the same hour a week earlier."""
+    t = Tables(spark, data_dir)
+    snapshots, _ = parse_supply(t.supply_snapshots)
+    hour = F.date_trunc("hour", to_local("taken_at", "time_zone"))
+    hourly = snapshots.join(t.zones.select("zone_id", "time_zone"), "zone_id").groupBy("zone_id", hour.alias("hour")).agg(
+        F.avg(F.col("capacity_flag").cast("double")).alias("availability"), F.avg("eligible").alias("eligible")
+    )
+    series = hourly.unpivot(["zone_id", "hour"], ["availability", "eligible"], "measure", "value").where("value is not null")
+    pairs = time_lags(series, ["zone_id", "measure"], hour_number("hour"), "value", {"earlier": -7 * 24}).where("earlier is not null")
+    return pairs.groupBy("zone_id", "measure").agg(
+        F.count(F.lit(1)).alias("n"), correlation(F.col("value"), F.col("earlier")).alias("correlation")
+    )
+
+
+SUPPLY_WEEK_LAG_CORRELATION_SQL = f"""
+WITH h AS (
+  SELECT zone_id, date_trunc('hour', timezone(time_zone, taken_at AT TIME ZONE 'UTC')) AS hour,
+         avg(CAST(capacity_flag AS DOUBLE)) AS availability, avg(eligible) AS eligible
+  FROM ({INGEST_SUPPLY_SNAPSHOTS_SQL}) JOIN zones USING (zone_id) GROUP BY ALL
+),
+s AS (UNPIVOT h ON availability, eligible INTO NAME measure VALUE value)
+SELECT a.zone_id, a.measure, count(*) AS n,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+FROM s a JOIN s b ON b.zone_id = a.zone_id AND b.measure = a.measure AND b.hour = a.hour - INTERVAL 7 DAY
+GROUP BY ALL
+"""

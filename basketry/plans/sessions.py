@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.mathfn import seeded_hash
+from basketry.functions.tiers import fixed_tier
 from basketry.functions.timefn import date_parts, to_local
 from basketry.operators.aggregates import equal_width_histogram, grouped_quantile, pairwise_correlations
 from basketry.operators.metrics import classification_summary, threshold_sweep
 from basketry.operators.ranking import global_row_number
-from basketry.plans.common import sessions_once, with_local
+from basketry.plans.common import END_OF_DATA, orders_now, sessions_once, with_local
 from basketry.sources.tables import Tables
 
 
@@ -435,3 +436,66 @@ SESSION_FEATURE_CORRELATIONS_SQL = "WITH m AS (" + _MEASURES_SQL + "),\np AS (\n
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr({a}, {b}) AS r, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n FROM m"
     for i, a in enumerate(sorted(SESSION_MEASURES)) for b in sorted(SESSION_MEASURES)[i + 1:]
 ) + "\n)\nSELECT col_a, col_b, r, n FROM p WHERE r IS NOT NULL AND NOT isnan(r) AND abs(r) > 0.3"
+
+
+LENGTH_TIERS = (1, 2, 5, 10, 20, 50, 100, 200)
+EVENT_TIERS = (1, 2, 5, 10, 20)
+PICKUP_TIERS = (100, 200, 500, 1000, 2000)
+DAILY_ORDER_TIERS = (0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
+
+
+def session_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features per session: tiers of length, activity, zone pickups and the customer's orders, and dayparts."""
+    t = Tables(spark, data_dir)
+    s = sessions_once(t, ["user_id", "zone_id", "started_at", "ended_at", "n_events", "wait_minutes"])
+    s = s.join(t.zones.select("zone_id", "time_zone"), "zone_id", "left").withColumn("_local", to_local("started_at", "time_zone"))
+    orders = orders_now(t, ["zone_id", "user_id", "order_type"])
+    pickups = orders.where(F.lower(F.trim("order_type")) == "pickup").groupBy("zone_id").agg(F.count(F.lit(1)).alias("_pickups"))
+    placed = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("_orders"))
+    since = t.accounts.groupBy("user_id").agg(F.min(F.to_date("created_at")).alias("_since"))
+    s = s.join(pickups, "zone_id", "left").join(placed, "user_id", "left").join(since, "user_id", "left")
+    hour, weekday = F.hour("_local"), F.weekday("_local")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / MINUTE_US
+    days = F.greatest(F.datediff(F.lit(END_OF_DATA).cast("date"), F.col("_since")), F.lit(1))
+    peak = hour.between(12, 15)
+    return s.select(
+        "session_token",
+        fixed_tier(minutes, LENGTH_TIERS, "<", 0).alias("length_tier"),
+        fixed_tier("n_events", EVENT_TIERS, "<=", 0).alias("events_tier"),
+        hour.between(7, 18).alias("two_hour_eligible"),
+        hour.between(7, 11).alias("morning"),
+        peak.alias("peak_hour"),
+        hour.between(16, 18).alias("evening"),
+        (peak & (weekday < 5)).alias("weekday_peak"),
+        F.coalesce(F.col("wait_minutes") <= 120, F.lit(False)).alias("two_hour_available"),
+        fixed_tier(F.coalesce("_pickups", F.lit(0)), PICKUP_TIERS, "<=", 0).alias("pickups_tier"),
+        fixed_tier(F.coalesce("_orders", F.lit(0)) / days, DAILY_ORDER_TIERS, "<=", 0).alias("daily_orders_tier"),
+    )
+
+
+def _tier_sql(value: str, edges, rule: str) -> str:
+    steps = " ".join(f"WHEN {value} {rule} {e} THEN {i}" for i, e in enumerate(edges))
+    return f"CAST(CASE WHEN {value} IS NULL THEN NULL {steps} ELSE {len(edges)} END AS INTEGER)"
+
+
+SESSION_FEATURE_TABLE_SQL = f"""
+WITH cur AS (
+  SELECT * FROM deliveries QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
+),
+p AS (SELECT zone_id, count(*) AS pickups FROM cur WHERE lower(trim(order_type)) = 'pickup' GROUP BY zone_id),
+o AS (SELECT user_id, count(*) AS orders FROM cur GROUP BY user_id),
+a AS (SELECT user_id, min(CAST(created_at AS DATE)) AS since FROM accounts GROUP BY user_id),
+s AS (
+  SELECT s.*, timezone(z.time_zone, s.started_at AT TIME ZONE 'UTC') AS l, coalesce(pickups, 0) AS pickups,
+         coalesce(orders, 0) / greatest(coalesce(DATE '{END_OF_DATA}' - since, 1), 1) AS rate,
+         epoch_us(ended_at - started_at) / 60000000 AS minutes
+  FROM (SELECT DISTINCT * FROM sessions) s LEFT JOIN zones z USING (zone_id) LEFT JOIN p USING (zone_id)
+  LEFT JOIN o USING (user_id) LEFT JOIN a USING (user_id)
+)
+SELECT session_token, {_tier_sql("minutes", LENGTH_TIERS, "<")} AS length_tier, {_tier_sql("n_events", EVENT_TIERS, "<=")} AS events_tier,
+       hour(l) BETWEEN 7 AND 18 AS two_hour_eligible, hour(l) BETWEEN 7 AND 11 AS morning, hour(l) BETWEEN 12 AND 15 AS peak_hour,
+       hour(l) BETWEEN 16 AND 18 AS evening, hour(l) BETWEEN 12 AND 15 AND isodow(l) <= 5 AS weekday_peak,
+       coalesce(wait_minutes <= 120, false) AS two_hour_available, {_tier_sql("pickups", PICKUP_TIERS, "<=")} AS pickups_tier,
+       {_tier_sql("rate", DAILY_ORDER_TIERS, "<=")} AS daily_orders_tier
+FROM s
+"""
