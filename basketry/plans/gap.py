@@ -21,11 +21,26 @@ from basketry.operators.learners import (
 )
 from basketry.operators.metrics import direction_scores, weighted_ape
 from basketry.operators.relational import hour_number, time_lags, upsert
-from basketry.plans.common import orders_now, sessions_once
+from basketry.plans.common import orders_now, sessions_once, with_local
 from basketry.plans.experiments import parse_supply
 from basketry.sources.tables import Tables
 
 
+def lost_share_frame(t: Tables) -> DataFrame:
+    """Share of demand lost in the sessions of each zone and local hour."""
+    sess = with_local(sessions_once(t, ["zone_id", "started_at", "converted", "lost_estimate"]), t, "started_at", "_l")
+    lost = sess.groupBy("zone_id", F.date_trunc("hour", "_l").alias("hour_start")).agg(
+        F.coalesce(F.sum("lost_estimate"), F.lit(0.0)).alias("_lost"), F.count(F.when(F.col("converted"), 1)).alias("_conv")
+    )
+    den = F.col("_lost") + F.col("_conv")
+    return lost.select("zone_id", "hour_start", F.when(den != 0, F.col("_lost") / den).alias("lost_share"))
+
+
+def gap_value():
+    """Orders due, raised by the share of demand lost, less those delivered."""
+    return F.col("due") * (1 + F.coalesce("lost_share", F.lit(0.0))) - F.col("delivered")
+
+
 def hourly_panel_frame(t: Tables) -> DataFrame:
     """Due, created and delivered delivery orders per zone and local hour, with supply
     and lost-demand share; only hours with a due order exist."""
@@ -57,13 +72,7 @@ def hourly_panel_frame(t: Tables) -> DataFrame:
     supply = snaps.join(tz, "zone_id").groupBy(
         "zone_id", F.date_trunc("hour", to_local("taken_at", "time_zone")).alias("hour_start")
     ).agg(F.avg("working").alias("avg_working"), F.avg("eligible").alias("avg_eligible"))
-    sess = sessions_once(t, ["zone_id", "started_at", "converted", "lost_estimate"]).join(tz, "zone_id")
-    lost = sess.groupBy("zone_id", F.date_trunc("hour", to_local("started_at", "time_zone")).alias("hour_start")).agg(
-        F.coalesce(F.sum("lost_estimate"), F.lit(0.0)).alias("_lost"), F.count(F.when(F.col("converted"), 1)).alias("_conv")
-    )
-    den = F.col("_lost") + F.col("_conv")
-    lost = lost.select("zone_id", "hour_start", F.when(den != 0, F.col("_lost") / den).alias("lost_share"))
-    panel = counts.join(supply, ["zone_id", "hour_start"], "left").join(lost, ["zone_id", "hour_start"], "left")
+    panel = counts.join(supply, ["zone_id", "hour_start"], "left").join(lost_share_frame(t), ["zone_id", "hour_start"], "left")
     return panel.select(
         "zone_id", "hour_start", "due", "created", "delivered", "avg_working", "avg_eligible", "lost_share"
     )
@@ -79,7 +88,7 @@ GAP_OFFSETS = {"lag_1h": -1, "lag_2h": -2, "label": 3, "naive": -21}
 
 def gap_features_frame(t: Tables) -> DataFrame:
     p = hourly_panel_frame(t)
-    p = p.withColumn("gap", F.col("due") * (1 + F.coalesce("lost_share", F.lit(0.0))) - F.col("delivered"))
+    p = p.withColumn("gap", gap_value())
     out = time_lags(p.select("zone_id", "hour_start", "gap"), ["zone_id"], hour_number("hour_start"), "gap", GAP_OFFSETS)
     return out.select("zone_id", "hour_start", "gap", "lag_1h", "lag_2h", "label", "naive")
 

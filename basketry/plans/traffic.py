@@ -20,6 +20,7 @@ from basketry.operators.metrics import wmape_smape
 from basketry.operators.relational import set_sides
 from basketry.plans.dimensions import fold_table
 from basketry.plans.orders import comparable_day_sales_frame
+from basketry.session import ensure_checkpoint_dir
 from basketry.sources.tables import Tables
 
 WEEKDAY_COLUMNS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -293,6 +294,12 @@ def hourly_shares(t: Tables, days: DataFrame, direction: str = "visitors_in") ->
     return j
 
 
+def comparable_share():
+    """An hour's share of the comparable day, from the fixed curve where its count is missing."""
+    usable = F.col("_v").isNotNull() & F.col("_total").isNotNull() & (F.col("_total") != 0)
+    return F.when(usable, F.col("_v") / F.col("_total")).otherwise(_fallback_share())
+
+
 def traffic_hourly_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forecast (stand-in: same store 7 days earlier) split into hours by the
     comparable day's shares, with the fixed fallback curve where those are missing."""
@@ -302,8 +309,7 @@ def traffic_hourly_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_id", F.date_add("_src", 7).alias("day"), F.col("daily").cast("double").alias("daily")
     ).where(F.col("day").between(F.lit("2025-04-01").cast("date"), F.lit("2025-06-30").cast("date")) & F.col("daily").isNotNull())
     j = hourly_shares(t, days)
-    usable = F.col("_v").isNotNull() & F.col("_total").isNotNull() & (F.col("_total") != 0)
-    share = F.when(usable, F.col("_v") / F.col("_total")).otherwise(_fallback_share())
+    share = comparable_share()
     return j.select(
         "store_id", "day", F.col("hour").cast("int").alias("hour"), "daily", share.alias("share"),
         (F.col("daily") * share).alias("predicted"),
@@ -331,16 +337,19 @@ def traffic_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deliverable_frame(t: Tables, model_date: str = MODEL_DATE, horizon=HORIZON) -> DataFrame:
-    """In and out traffic per kept store, horizon day and hour, from models fit on history only."""
-    kept = store_history_frame(t).select("store_id")
-    lo, hi = horizon
-    cal = calendar_features(t)
-    future = kept.select("store_id", F.explode(F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("day"))
-    future = future.join(cal, "day", "left").select(
+def future_days(t: Tables, stores: DataFrame, first: str, last: str) -> DataFrame:
+    """Model rows without traffic for each store and day from ``first`` to ``last``."""
+    days = stores.select("store_id", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"))
+    return days.join(calendar_features(t), "day", "left").select(
         "store_id", "day", F.lit(None).cast("long").alias("traffic"), F.weekday("day").cast("int").alias("weekday"),
         month_id("day").alias("month_id"), "is_holiday", "days_from_black_friday", "days_to_new_year", "n_promos",
     )
+
+
+def deliverable_frame(t: Tables, model_date: str = MODEL_DATE, horizon=HORIZON) -> DataFrame:
+    """In and out traffic per kept store, horizon day and hour, from models fit on history only."""
+    kept = store_history_frame(t).select("store_id")
+    future = future_days(t, kept, *horizon)
     cutoff = F.lit(model_date).cast("date")
     outs = {}
     for direction, name in (("visitors_in", "pred_in"), ("visitors_out", "pred_out")):
@@ -514,3 +523,59 @@ w AS (SELECT store_id, model, avg(w) AS wmape FROM dw GROUP BY ALL),
 s AS (SELECT store_id, model, avg(2 * abs(a - p) / (a + p)) AS smape, count(*) AS n_pairs FROM ok GROUP BY ALL)
 SELECT store_id, model, wmape, smape, n_pairs FROM w JOIN s USING (store_id, model)
 """
+
+
+HELD_OUT_DAYS = ("2025-06-01", "2025-06-28")
+HELD_OUT_CUTOFF = "2025-04-30"
+
+
+def hourly_backtest_frame(t: Tables) -> DataFrame:
+    """Hourly predictions of a held-out month next to the cleaned counts, both directions.
+
+    The daily model sees no day after the cutoff.  ``split`` divides the day's
+    true total instead of the forecast; ``comparable`` is the count of the
+    comparable day.
+    """
+    kept = store_history_frame(t).select("store_id")
+    first, last = (F.lit(d).cast("date") for d in HELD_OUT_DAYS)
+    parts = []
+    for column, direction in (("visitors_in", "in"), ("visitors_out", "out")):
+        design = daily_design_frame(t, column).join(kept, "store_id", "left_semi")
+        level, model = fit_daily_model(design, F.lit(HELD_OUT_CUTOFF).cast("date"))
+        daily = predict_daily(future_days(t, kept, *HELD_OUT_DAYS), level, model).select("store_id", "day", "predicted")
+        day = Window.partitionBy("store_id", "day")
+        shares = hourly_shares(t, daily, column).withColumn("_share", comparable_share()).select(
+            "store_id", "day", "hour", F.col("_v").alias("comparable"), "predicted",
+            F.try_divide("_share", F.sum("_share").over(day)).alias("_share"),
+        )
+        actual = cleaned_traffic(t).where(F.col("count_date").between(first, last) & F.col(column).isNotNull()).select(
+            "store_id", F.col("count_date").alias("day"), "hour", F.col(column).alias("actual")
+        ).withColumn("_total", F.sum("actual").over(day))
+        parts.append(
+            actual.join(shares, ["store_id", "day", "hour"]).select(
+                "store_id", F.lit(direction).alias("direction"), "day", "hour", "actual",
+                (F.col("predicted") * F.col("_share")).alias("predicted"),
+                (F.col("_total") * F.col("_share")).alias("split"), "comparable",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def traffic_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly error of the traffic deliverable per store and direction on a held-out month,
+    and the error of its split into hours alone."""
+    ensure_checkpoint_dir(spark)
+    return hourly_backtest_scores(hourly_backtest_frame(Tables(spark, data_dir)).checkpoint())
+
+
+def hourly_backtest_scores(hours: DataFrame) -> DataFrame:
+    keys = ["store_id", "direction"]
+    n_days = hours.where("actual > 0").groupBy(*keys).agg(F.count_distinct("day").alias("n_days"))
+    split = wmape_smape(hours, keys, "day", "actual", "split").select(*keys, F.col("wmape").alias("split_wmape"))
+    whole = wmape_smape(hours, keys, "day", "actual", "predicted")
+    return n_days.join(whole, keys).join(split, keys).select(*keys, "n_days", "wmape", "smape", "split_wmape")
+
+
+def write_hourly_backtest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the hourly predictions next to the actual counts."""
+    hourly_backtest_frame(Tables(spark, data_dir)).write.mode("overwrite").parquet(out_dir)

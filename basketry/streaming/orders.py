@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.operators.relational import latest_per_key
+from basketry.functions.timefn import closing_hour, to_local
+from basketry.operators.relational import hour_number, latest_per_key, time_lags
+from basketry.plans.gap import gap_value
 from basketry.session import scratch_path
 
 LATENESS = "72 hours"
@@ -29,9 +31,9 @@ def hourly_order_counts(arrivals: DataFrame, lateness: str = LATENESS) -> DataFr
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     timed = arrivals.withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("created_at"))))
     first = timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["order_id"])
-    return first.groupBy("zone_id", F.date_trunc("hour", "created_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
+    counts = first.groupBy("zone_id", F.window("_event", "1 hour").alias("_hour")).agg(F.count(F.lit(1)).alias("orders"))
+    hour_start = F.timestamp_add("SECOND", F.unix_seconds("_hour.start"), epoch)
+    return counts.select("zone_id", hour_start.alias("hour_start"), "orders")
 
 
 def _write_batch_version(df: DataFrame, table: str, batch_id: int) -> None:
@@ -68,27 +70,34 @@ def hourly_orders_result(spark: SparkSession, out_table: str) -> DataFrame:
     return read_latest(spark, out_table, ["zone_id", "hour_start"])
 
 
-def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, forecast_table: str,
+def _write_arrivals(df: DataFrame, table: str, batch_id: int) -> None:
+    """One folder per batch and due date, so that later batches read only the dates they need."""
+    by_date = df.withColumn("due_date", F.to_date("window_ends_at"))
+    by_date.write.mode("overwrite").partitionBy("due_date").parquet(f"{table}/batch_id={batch_id}")
+
+
+def _score_batch(spark: SparkSession, zones: DataFrame, lost_shares: DataFrame, arrivals_table: str, forecast_table: str,
                  models_path: str | None = None):
     """foreachBatch body: append arrivals, rebuild the touched zones' gap panel, upsert forecasts.
 
-    With ``models_path`` (per-zone ridge models saved by the batch gap job) the
-    newest hour of each zone is scored with its zone's model (type 'ridge');
-    zones without a model, or runs without models, get the naive 21-hour value.
+    Each zone is forecast from its own newest due hour in the batch.  With
+    ``models_path`` (a folder of per-zone ridge models saved by the batch gap
+    job) hours from the models' own time on are scored with them (type
+    'ridge'); all others get the naive 21-hour value.
     """
-    from basketry.functions.timefn import closing_hour, to_local
-    from basketry.operators.relational import hour_number, time_lags
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_version(batch, arrivals_table, batch_id)
-        touched = batch.select("zone_id").distinct()
-        newest = batch.agg(F.max("window_ends_at")).first()[0]
-        if newest is None:
+        _write_arrivals(batch, arrivals_table, batch_id)
+        deliveries = F.lower(F.trim("order_type")) == "delivery"
+        touched = batch.where(deliveries).groupBy("zone_id").agg(F.max("window_ends_at").alias("_newest"))
+        oldest = touched.agg(F.min("_newest")).first()[0]
+        if oldest is None:
             return
-        # Only the last two days of due hours feed the lags of the newest hour.
-        recent = F.col("window_ends_at") >= F.lit(newest) - F.expr("INTERVAL 2 DAYS")
-        all_rows = spark.read.parquet(arrivals_table).where(recent).join(touched, "zone_id", "left_semi")
-        cur = latest_per_key(all_rows, ["order_id"], "ingested_at").where(F.lower(F.trim("order_type")) == "delivery")
+        # Only the last two days of due hours feed the lags of a zone's newest hour.
+        dates = F.col("due_date") >= F.date_sub(F.lit(oldest).cast("date"), 2)
+        recent = F.col("window_ends_at").between(F.col("_newest") - F.expr("INTERVAL 2 DAYS"), F.col("_newest"))
+        all_rows = spark.read.parquet(arrivals_table).where(dates).join(touched, "zone_id").where(recent)
+        cur = latest_per_key(all_rows, ["order_id"], "ingested_at").where(deliveries)
         cur = cur.join(zones.select("zone_id", "time_zone"), "zone_id")
         due = cur.groupBy("zone_id", closing_hour(to_local("window_ends_at", "time_zone")).alias("hour_start")).agg(
             F.count(F.lit(1)).alias("due")
@@ -96,9 +105,8 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
         dl = cur.where(F.col("delivered_at").isNotNull()).groupBy(
             "zone_id", closing_hour(to_local("delivered_at", "time_zone")).alias("hour_start")
         ).agg(F.count(F.lit(1)).alias("delivered"))
-        panel = due.join(dl, ["zone_id", "hour_start"], "left").withColumn(
-            "gap", F.col("due") - F.coalesce("delivered", F.lit(0))
-        )
+        keys = ["zone_id", "hour_start"]
+        panel = due.join(dl, keys, "left").fillna(0, ["delivered"]).join(lost_shares, keys, "left").withColumn("gap", gap_value())
         feats = time_lags(panel, ["zone_id"], hour_number("hour_start"), "gap", {"lag_1h": -1, "lag_2h": -2, "naive": -21})
         latest = feats.withColumn("_r", F.row_number().over(Window.partitionBy("zone_id").orderBy(F.col("hour_start").desc())))
         latest = latest.where(F.col("_r") == 1)
@@ -106,7 +114,7 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
         value, kind = naive_value, F.lit("naive")
         if models_path:
             models = spark.read.parquet(models_path).select(
-                "zone_id", "ridge_intercept", F.split("ridge_coefs", ",").cast("array<double>").alias("_w")
+                "zone_id", "as_of", "ridge_intercept", F.split("ridge_coefs", ",").cast("array<double>").alias("_w")
             )
             latest = latest.join(models, "zone_id", "left")
             hour = F.hour("hour_start")
@@ -115,7 +123,7 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
             ridge = F.col("ridge_intercept")
             for i, x in enumerate(xs):
                 ridge = ridge + F.col("_w")[i] * F.coalesce(x.cast("double"), F.lit(0.0))
-            has_model = F.col("ridge_intercept").isNotNull()
+            has_model = F.coalesce(F.col("as_of") <= F.col("hour_start"), F.lit(False))
             value = F.when(has_model, ridge).otherwise(naive_value)
             kind = F.when(has_model, F.lit("ridge")).otherwise(F.lit("naive"))
         fc = latest.select(
@@ -130,10 +138,13 @@ def _score_batch(spark: SparkSession, zones: DataFrame, arrivals_table: str, for
 
 
 def gap_score_stream(
-    spark: SparkSession, source_dir: str, schema, zones: DataFrame, out_dir: str, checkpoint: str | None = None,
+    spark: SparkSession, source_dir: str, schema, zones: DataFrame, lost_shares: DataFrame, out_dir: str, checkpoint: str | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = None, models_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the per-batch gap forecast over Parquet files arriving in ``source_dir``."""
+    """Start the per-batch gap forecast over Parquet files arriving in ``source_dir``.
+
+    ``lost_shares`` holds the share of demand lost per zone and local hour.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -142,7 +153,7 @@ def gap_score_stream(
     )
     writer = (
         arrivals.writeStream.option("checkpointLocation", checkpoint or scratch_path(spark, "gap_score_checkpoint"))
-        .foreachBatch(_score_batch(spark, zones, f"{out_dir}/arrivals", f"{out_dir}/forecasts", models_path))
+        .foreachBatch(_score_batch(spark, zones, lost_shares, f"{out_dir}/arrivals", f"{out_dir}/forecasts", models_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()

@@ -313,3 +313,14 @@ def test_gap_models_learn_only_labels_known_in_time():
     rows = pd.DataFrame({"hour_start": hours, "label": 1.0})
     known = gap._known_before(rows, hours[24])
     assert known["hour_start"].max() == hours[20]
+
+
+def test_hourly_traffic_backtest_beats_the_comparable_day(spark, sf001):
+    from basketry.operators.metrics import wmape_smape
+    from basketry.sources.tables import Tables
+
+    hours = traffic.hourly_backtest_frame(Tables(spark, sf001)).checkpoint()
+    scores = traffic.hourly_backtest_scores(hours)
+    naive = wmape_smape(hours.where("comparable is not null"), ["store_id", "direction"], "day", "actual", "comparable")
+    ours, split, rows = scores.agg(F.avg("wmape"), F.avg("split_wmape"), F.count("*")).first()
+    assert rows > 0 and split < ours < naive.agg(F.avg("wmape")).first()[0]
