@@ -37,10 +37,6 @@ def clean_label(c) -> Column:
     return F.lower(F.trim(col_(c)))
 
 
-def strip_punctuation(c) -> Column:
-    return F.regexp_replace(col_(c), r"[^\p{L}\p{N}\s]", "")
-
-
 def excludes_markers(name, markers: Iterable[str] = NON_CUSTOMER_ZONE_MARKERS) -> Column:
     """True when the name contains none of the markers, ignoring case."""
     low = F.lower(col_(name))
@@ -73,12 +69,3 @@ def normalize_zip(code) -> Column:
         .when(n < 5, F.concat(F.lit("0"), c))
         .otherwise(F.substring(c, 1, 5))
     )
-
-
-def normalize_names(df: DataFrame, mode: str = "lower") -> DataFrame:
-    """Lower-case column names, or keep only their letters ('letters')."""
-    import re
-
-    if mode == "lower":
-        return df.toDF(*[c.lower() for c in df.columns])
-    return df.toDF(*[re.sub(r"[^A-Za-z]", "", c) for c in df.columns])

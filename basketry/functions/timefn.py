@@ -24,10 +24,6 @@ def to_local(ts, time_zone="time_zone") -> Column:
     return F.convert_timezone(F.lit("UTC"), col_(time_zone), col_(ts))
 
 
-def local_date(ts, time_zone="time_zone") -> Column:
-    return F.to_date(to_local(ts, time_zone))
-
-
 def truncate(ts, unit: str) -> Column:
     """Floor a timestamp to 'second', 'minute', 'hour', 'day' or 'week' (Monday)."""
     return F.date_trunc(unit, col_(ts))
@@ -64,20 +60,11 @@ def shift_month(yyyymm, n) -> Column:
     return month_id(moved)
 
 
-def month_first_day(yyyymm) -> Column:
-    return F.make_date((col_(yyyymm) / 100).cast("int"), (col_(yyyymm) % 100).cast("int"), F.lit(1))
-
-
 def seconds_between(start, end) -> Column:
     """Whole seconds from start to end, whole days included."""
     return F.timestamp_diff("SECOND", col_(start), col_(end))
 
 
-def days_between(start, end) -> Column:
-    """Days from start to end (end - start)."""
-    return F.datediff(col_(end), col_(start))
-
-
 def date_parts(ts, prefix: str = "") -> dict[str, Column]:
     """Year, quarter, month, ISO week, weekday (Monday 0), hour, yyyymm and ISO text."""
     t = col_(ts)
@@ -91,8 +78,3 @@ def date_parts(ts, prefix: str = "") -> dict[str, Column]:
         f"{prefix}month_id": month_id(t),
         f"{prefix}iso_date": F.date_format(t, "yyyy-MM-dd"),
     }
-
-
-def compose_time(d, hour) -> Column:
-    """Date plus an hour number as a timestamp without zone."""
-    return F.timestamp_add("HOUR", col_(hour), F.to_timestamp_ntz(col_(d)))

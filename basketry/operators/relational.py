@@ -30,11 +30,6 @@ def current_orders(deliveries: DataFrame, columns: Sequence[str] | None = None)
     return latest_per_key(deliveries, ["order_id"], "ingested_at")
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.select(*columns).dropDuplicates() if columns else df.dropDuplicates()
-
-
 def time_lags(
     df: DataFrame,
     keys: Sequence[str],
@@ -81,12 +76,6 @@ def date_spine(df: DataFrame, keys: Sequence[str], day: str, fill: dict[str, obj
     return out.withColumns(filled)
 
 
-def share_of_group(df: DataFrame, keys: Sequence[str], value: str, out: str = "share") -> DataFrame:
-    """value / group total, with the total from a window over ``keys``."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn(out, F.col(value) / F.sum(value).over(w))
-
-
 def set_sides(a: DataFrame, b: DataFrame, key: str, both: str, a_only: str, b_only: str) -> DataFrame:
     """Label each key found in a or b as in both, only a, or only b (full outer join of distinct keys)."""
     da = a.select(key).distinct().withColumn("_a", F.lit(True))
@@ -108,8 +97,3 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     """
     kept = target.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates.select(*target.columns))
-
-
-def merge_newest(target: DataFrame, updates: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge updates into a current table keyed by ``key``: the greatest ``version`` wins."""
-    return latest_per_key(target.unionByName(updates.select(*target.columns)), [key], version)
