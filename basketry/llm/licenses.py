@@ -18,6 +18,7 @@ from basketry.sources.tables import read_table
 # A sentence without any of these has no license identifier.
 TOPIC = (
     r"licen[sc]e|copyright|warrant|redistribut|permission|free software|public domain|endorse"
+    r"|rights reserved|(cc|creative commons)[ -]by"
 )
 
 # Known license sentences: identifier, and a pattern within the normalized sentence.
@@ -54,6 +55,9 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "as-is"]),
+    # The same with the end of the copyright line that the license text begins with.
+    ("BSD-3-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"]),
+    ("BSD-2-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "as-is"]),
     ("Apache-2.0", ["apache-2-named", "apache-2-compliance", "apache-2-copy", "apache-2-basis"]),
     ("GPL-3.0-or-later", ["gpl-3-named", "or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-named", "or-later"]),

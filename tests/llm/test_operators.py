@@ -168,6 +168,35 @@ def test_licenses(spark):
     assert rows[3].licenses == ["CC-BY-NC-4.0"] and rows[3].n_unmatched == 1
 
 
+LICENSE_SENTENCES = {
+    "mit-named": "Released under the MIT License.",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies.",
+    "as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    "apache-2-named": "Licensed under the Apache License, Version 2.0.",
+    "apache-2-compliance": "You may not use this file except in compliance with the License.",
+    "apache-2-copy": "You may obtain a copy of the License at",
+    "apache-2-basis": 'Software distributed under the License is distributed on an "AS IS" BASIS.',
+    "gpl-3-named": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-2-named": "This work is licensed under the GNU General Public License, version 2.",
+    "bsd-grant": "Redistribution and use in source and binary forms are permitted.",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice.",
+    "bsd-endorse": "Names may not be used to endorse or promote products derived from this software.",
+    "cc-by-nc-nd-4": "Shared as CC BY-NC-ND 4.0.",
+    "cc-by-nc-sa-4": "Shared as CC BY-NC-SA 4.0.",
+    "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
+    "cc-by-sa-4": "Shared as Creative Commons BY-SA 4.0.",
+    "cc-by-4": "Shared as CC BY 4.0.",
+    "all-rights": "All rights reserved.",
+}
+
+
+def test_each_license_sentence_is_found(spark):
+    rows = licenses.scan_licenses(documents(spark, list(enumerate(LICENSE_SENTENCES.values())))).collect()
+    assert [r.sentence_ids for r in sorted(rows)] == [[name] for name in LICENSE_SENTENCES]
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     scores = quality_classifier.quality_scores(read("documents"), read("labels")).filter("held_out")
