@@ -25,18 +25,21 @@ TOPIC = (
 SENTENCES = {
     "spdx-mit": r"spdx license identifier mit\b",
     "spdx-apache-2": r"spdx license identifier apache 2\.0",
+    "spdx-gpl-3-later": r"spdx license identifier gpl 3\.0(\+| or later)",
+    "spdx-gpl-2-later": r"spdx license identifier gpl 2\.0(\+| or later)",
     "spdx-gpl-3": r"spdx license identifier gpl 3\.0",
     "spdx-gpl-2": r"spdx license identifier gpl 2\.0",
     "mit-named": r"\b(released|licensed|distributed|available) under the (terms of the )?mit license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice shall be included",
-    "as-is": r"(software|code) is provided .{0,60}as is.* without warrant|provided .{0,60}as is.* warranties",
+    "as-is": r"(software|code) is provided .{0,60}as is.*? without warrant|provided .{0,60}as is.*? warranties",
     "apache-2-named": r"licensed under the apache license version 2\.0",
     "apache-2-compliance": r"may not use this file except in compliance with the license",
     "apache-2-copy": r"may obtain a copy of the license at",
+    "apache-2-address": r"www\.apache\.org licenses license 2\.0",
     "apache-2-basis": r"distributed under the license is distributed on an as is basis",
-    "gpl-3-named": r"under the (terms of the )?gnu general public license (as published .*)?version 3",
-    "gpl-2-named": r"under the (terms of the )?gnu general public license (as published .*)?version 2",
+    "gpl-3-named": r"under the (terms of the )?gnu general public license (as published ((?!version).)*)?version 3",
+    "gpl-2-named": r"under the (terms of the )?gnu general public license (as published ((?!version).)*)?version 2",
     "or-later": r"or at your option any later version",
     "bsd-grant": r"redistribution and use in source and binary forms",
     "bsd-source": r"redistributions of source code must retain",
@@ -58,6 +61,7 @@ RULES = [
     # The same with the end of the copyright line that the license text begins with.
     ("BSD-3-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"]),
     ("BSD-2-Clause", ["all-rights", "bsd-grant", "bsd-source", "bsd-binary", "as-is"]),
+    ("Apache-2.0", ["apache-2-named", "apache-2-compliance", "apache-2-copy", "apache-2-address", "apache-2-basis"]),
     ("Apache-2.0", ["apache-2-named", "apache-2-compliance", "apache-2-copy", "apache-2-basis"]),
     ("GPL-3.0-or-later", ["gpl-3-named", "or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-named", "or-later"]),
@@ -66,8 +70,10 @@ RULES = [
     ("Apache-2.0", ["apache-2-named"]),
     ("Apache-2.0", ["spdx-apache-2"]),
     ("GPL-3.0", ["gpl-3-named"]),
+    ("GPL-3.0-or-later", ["spdx-gpl-3-later"]),
     ("GPL-3.0", ["spdx-gpl-3"]),
     ("GPL-2.0", ["gpl-2-named"]),
+    ("GPL-2.0-or-later", ["spdx-gpl-2-later"]),
     ("GPL-2.0", ["spdx-gpl-2"]),
     ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4"]),
     ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4"]),
@@ -81,35 +87,47 @@ RULES = [
 def license_sentences(text: Column | str) -> Column:
     """Sentences about licensing: lower case, marks and comment signs as single spaces.
 
-    A sentence ends at a stop before white space or at an empty line.
+    A sentence ends at a stop before white space or at an empty line.  Colons and
+    semicolons don't end one, as license notices have them between words that
+    belong together.  A plus sign stays after a digit, where it means later versions.
     """
-    sentences = F.split(F.lower(text), r"[.;:!?](?=\s|$)|\n\s*\n")
+    sentences = F.split(F.lower(text), r"[.!?](?=\s|$)|\n\s*\n")
     return F.transform(
         F.filter(sentences, lambda s: s.rlike(TOPIC)),
-        lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}.]+", " ")),
+        lambda s: F.trim(F.regexp_replace(s, r"([^\p{L}\p{N}.+]|(?<![0-9])\+)+", " ")),
     )
 
 
-def _identifier(sentence: Column) -> Column:
-    found = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
-        found = F.when(sentence.rlike(pattern), name).otherwise(found)
-    return F.coalesce(found, F.lit("unknown"))
+def _identifiers(sentences: Column) -> Column:
+    """Identifiers of all known license sentences within each sentence, in order; "unknown" where there is none."""
+    known = F.lit("|".join(f"(?:{pattern})" for pattern in SENTENCES.values()))
+
+    def name_of(part: Column) -> Column:
+        found = F.lit(None).cast("string")
+        for name, pattern in reversed(SENTENCES.items()):
+            found = F.when(part.rlike(f"^(?:{pattern})$"), name).otherwise(found)
+        return found
+
+    parts = F.transform(sentences, lambda s: F.regexp_extract_all(s, known, F.lit(0)))
+    return F.flatten(F.transform(
+        parts, lambda found: F.when(F.size(found) > 0, F.transform(found, name_of)).otherwise(F.array(F.lit("unknown")))
+    ))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licenses of each text.
 
     Returns for each input row ``doc_id, licenses`` (each once, in order of the
-    text), the ``sentence_ids`` found, and ``n_unmatched``, the sentences about
-    licensing that no rule used, known or not.  Null and other texts without such
+    text), the ``sentence_ids`` found, and ``n_unmatched``, how many of these no
+    rule used.  A sentence about licensing has the identifiers of all license
+    sentences it contains, or else counts once as unknown.  Null and other texts without such
     sentences have empty lists.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     none = F.array().cast("array<string>")
     rows = rows.select(
         "doc_id",
-        F.when(F.col("text").rlike(f"(?i){TOPIC}"), F.transform(license_sentences("text"), _identifier))
+        F.when(F.col("text").rlike(f"(?i){TOPIC}"), _identifiers(license_sentences("text")))
         .otherwise(none).alias("sentence_ids"),
     )
     # Identifiers become a text like "<mit-grant><mit-notice>", which the rules search as patterns.

@@ -169,6 +169,12 @@ def test_licenses(spark):
 
 
 LICENSE_SENTENCES = {
+    "spdx-mit": "// SPDX-License-Identifier: MIT",
+    "spdx-apache-2": "# SPDX-License-Identifier: Apache-2.0",
+    "spdx-gpl-3": "# SPDX-License-Identifier: GPL-3.0-only",
+    "spdx-gpl-2": "/* SPDX-License-Identifier: GPL-2.0 */",
+    "spdx-gpl-3-later": "# SPDX-License-Identifier: GPL-3.0-or-later",
+    "spdx-gpl-2-later": "# SPDX-License-Identifier: GPL-2.0+",
     "mit-named": "Released under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies.",
@@ -176,9 +182,11 @@ LICENSE_SENTENCES = {
     "apache-2-named": "Licensed under the Apache License, Version 2.0.",
     "apache-2-compliance": "You may not use this file except in compliance with the License.",
     "apache-2-copy": "You may obtain a copy of the License at",
+    "apache-2-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "apache-2-basis": 'Software distributed under the License is distributed on an "AS IS" BASIS.',
     "gpl-3-named": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-2-named": "This work is licensed under the GNU General Public License, version 2.",
+    "or-later": "Use this license or (at your option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms are permitted.",
     "bsd-source": "Redistributions of source code must retain the above copyright notice.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice.",
@@ -197,6 +205,39 @@ def test_each_license_sentence_is_found(spark):
     assert [r.sentence_ids for r in sorted(rows)] == [[name] for name in LICENSE_SENTENCES]
 
 
+GPL_NOTICE = """
+ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version.
+"""
+APACHE_NOTICE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+BSD_NOTICE = """Copyright (c) 2001, The Owner. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
+ * Redistributions of source code must retain the above copyright notice;
+ * Redistributions in binary form must reproduce the above copyright notice.
+
+THIS SOFTWARE IS PROVIDED BY THE OWNER "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+
+
+def test_whole_license_notices(spark):
+    texts = [GPL_NOTICE.format(":", ",", 3), GPL_NOTICE.format(";", ";", 2), APACHE_NOTICE, BSD_NOTICE]
+    rows = sorted(licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect())
+    assert [r.licenses for r in rows] == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"]]
+    assert rows[2].n_unmatched == 0
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     scores = quality_classifier.quality_scores(read("documents"), read("labels")).filter("held_out")
