@@ -99,6 +99,13 @@ def test_repeated_passages(spark):
     assert left[2].split() == words(7, 30) + words(8, 70)
 
 
+def test_near_repeat_with_one_common_min_hash(spark):
+    shared = words(822, 50)
+    edited = shared[:24] + ["new", "words"] + shared[26:]
+    texts = [(1, " ".join(words(7001, 60) + shared + words(7002, 60))), (2, " ".join(words(7003, 60) + edited + words(7004, 60)))]
+    assert [tuple(r) for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()] == [(2, 1, 60, 110)]
+
+
 def test_contamination(spark):
     item = words(3, 12)
     benchmark = spark.createDataFrame(
