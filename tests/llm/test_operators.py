@@ -106,6 +106,16 @@ def test_near_repeat_with_one_common_min_hash(spark):
     assert [tuple(r) for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()] == [(2, 1, 60, 110)]
 
 
+def test_repeats_whose_parts_earlier_documents_hold(spark):
+    texts, expected = [], set()
+    for k in range(0, 200, 10):
+        shared = words(1000 + k, 50)
+        parts = [shared[:40], shared[10:], shared, shared]
+        texts += [(k + i, " ".join(words(2000 + k + i, 60) + p + words(3000 + k + i, 60))) for i, p in enumerate(parts)]
+        expected.add((k + 3, k + 2, 60, 110))
+    assert {tuple(r) for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()} == expected
+
+
 def test_contamination(spark):
     item = words(3, 12)
     benchmark = spark.createDataFrame(
