@@ -78,27 +78,8 @@ def text_measures(texts: DataFrame) -> DataFrame:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def quality_rules(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
-) -> DataFrame:
-    """Measure each document and decide whether it is kept.
-
-    Returns ``doc_id``, the measures, ``base_failed`` (under 50 words, or over
-    half of them in repeated three-word windows) and ``kept``.  Documents that
-    pass lose each line that more than 100 documents of their host hold, and
-    are kept if 30% of their words remain.  A null text counts as
-    empty.  Rows without a host form one; rows that repeat an id count as one
-    document with the lines of all.  Other columns are ignored.
-    """
-    texts = docs.select(
-        F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"),
-        F.coalesce(host_column, F.lit("")).alias("host"),
-    )
-    measured = text_measures(texts)
-    repeats_much = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    measured = measured.select(
-        "doc_id", *MEASURES, ((F.col("n_words") < MIN_WORDS) | repeats_much).alias("base_failed")
-    )
+def _common_lines(texts: DataFrame) -> DataFrame:
+    """Per document, the hashes of its lines that too many of its host hold, and the words in them."""
     lines = texts.select(
         "doc_id", "host",
         F.explode(F.transform(
@@ -111,12 +92,58 @@ def quality_rules(
         per_document.groupBy("host", "line").agg(F.count("*").alias("documents"))
         .filter(F.col("documents") > MAX_DOCUMENTS).drop("documents")
     )
-    removed = per_document.join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("n").alias("removed"))
+    return (
+        per_document.join(common, ["host", "line"]).groupBy("doc_id")
+        .agg(F.sum("n").alias("removed"), F.collect_set("line").alias("common"))
+    )
+
+
+def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str, *others: Column) -> DataFrame:
+    """Measures and decisions, the hashes of common lines, and other columns of each document."""
+    texts = docs.select(
+        F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"),
+        F.coalesce(host_column, F.lit("")).alias("host"), *others,
+    )
+    repeats_much = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    measured = text_measures(texts).select(
+        "doc_id", *MEASURES, ((F.col("n_words") < MIN_WORDS) | repeats_much).alias("base_failed"), *texts.columns[3:]
+    )
     remaining = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return measured.join(removed, "doc_id", "left").select(
-        "doc_id", *MEASURES, "base_failed",
-        (~F.col("base_failed") & (100 * remaining >= MIN_KEPT_PERCENT * F.col("n_words"))).alias("kept"),
+    return measured.join(_common_lines(texts), "doc_id", "left").withColumn(
+        "kept", ~F.col("base_failed") & (100 * remaining >= MIN_KEPT_PERCENT * F.col("n_words"))
+    )
+
+
+def quality_rules(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source"
+) -> DataFrame:
+    """Measure each document and decide whether it is kept.
+
+    Returns ``doc_id``, the measures, ``base_failed`` (under 50 words, or over
+    half of them in repeated three-word windows) and ``kept``.  Documents that
+    pass lose each line that more than 100 documents of their host hold, and
+    are kept if 30% of their words remain; ``without_common_lines`` returns
+    their texts.  A null text counts as empty.  Rows without a host form one;
+    rows that repeat an id count as one document with the lines of all.  Other
+    columns are ignored.
+    """
+    return _judged(docs, id_column, text_column, host_column).select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def without_common_lines(docs: DataFrame) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, without the lines that many of their host hold.
+
+    Columns stay as they are, but for ``text`` and, where present, ``n_chars``.
+    """
+    rows = _judged(docs, "doc_id", "text", "source", F.struct(*docs.columns).alias("_row")).filter("kept")
+    lines = F.filter(
+        F.split("_row.text", "\n"), lambda line: ~F.array_contains("common", F.xxhash64(normalized(line)))
     )
+    text = F.when(F.col("common").isNull(), F.col("_row.text")).otherwise(F.array_join(lines, "\n"))
+    values = {c: F.col("_row")[c] for c in docs.columns} | {"text": text}
+    if "n_chars" in values:
+        values["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(v.alias(c) for c, v in values.items()))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

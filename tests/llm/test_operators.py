@@ -177,6 +177,15 @@ def test_line_rules(spark):
     assert rows[23].n_words == 2 and rows[20].n_words == 0
 
 
+def test_kept_documents_lose_common_lines(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in digits count as equal
+    own = {i: " ".join(words(i, 60)).translate(letters) for i in range(500, 601)}
+    docs = documents(spark, [(i, f"Menu {i} | Home\n{text}\n\nend {text[:9]}") for i, text in own.items()] + ODD)
+    left = line_rules.without_common_lines(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {i: f"{text}\n\nend {text[:9]}" for i, text in own.items()}
+
+
 def test_licenses(spark):
     texts = [(1, "Some text\nReleased under the MIT License. And more."), (2, "All about fishing"),
              (3, "// Redistribution and use in source and binary\n// forms is fine. Licensed under CC BY-NC 4.0.")]
