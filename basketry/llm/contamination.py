@@ -23,6 +23,8 @@ from basketry.llm.storage import rows_with
 from basketry.llm.words import ALPHANUMERIC, Words, hashed_windows, hashed_words, slices
 from basketry.sources.tables import read_table
 
+# Items of fewer words don't get a document removed.
+MIN_REMOVAL_WORDS = 5
 WINDOW_WORDS = 10
 # Windows sent to the workers at a time, about 150 bytes each.
 BLOCK_WINDOWS = 500_000
@@ -121,9 +123,13 @@ def contaminated_words(
     return scanned.select("doc_id", "n_words", F.col("hits").alias("hit_words"), F.col("items").alias("item_ids"))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no window of any benchmark item."""
-    hit = contaminated_words(docs, benchmark).filter(F.size("hit_words") > 0)
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_REMOVAL_WORDS) -> DataFrame:
+    """The documents that hold no window of any benchmark item of ``min_words`` words or more.
+
+    Shorter items are common phrases, and a document may hold them by chance.
+    """
+    words = F.size(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0)))
+    hit = contaminated_words(docs, benchmark.filter(words >= min_words)).filter(F.size("hit_words") > 0)
     return rows_with(docs, hit, keep_them=False)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import keep
 from basketry.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -78,23 +79,25 @@ def text_measures(texts: DataFrame) -> DataFrame:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _common_lines(texts: DataFrame) -> DataFrame:
-    """Per document, the hashes of its lines that too many of its host hold, and the words in them."""
-    lines = texts.select(
-        "doc_id", "host",
-        F.explode(F.transform(
-            F.split("text", "\n"),
-            lambda line: F.struct(F.xxhash64(normalized(line)).alias("line"), F.size(_words(line)).alias("n")),
-        )).alias("x"),
-    ).select("doc_id", "host", "x.line", "x.n").filter("n > 0")
-    per_document = lines.groupBy("doc_id", "host", "line").agg(F.sum("n").alias("n"))
+def _line_hashes(text: Column | str) -> Column:
+    """Each line with a word as its hash and its number of words."""
+    lines = F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(F.xxhash64(normalized(line)).alias("line"), F.size(_words(line)).alias("n")),
+    )
+    return F.filter(lines, lambda line: line["n"] > 0)
+
+
+def _common_lines(measured: DataFrame) -> DataFrame:
+    """Per document, the hashes of its lines that too many of its host hold."""
+    lines = measured.select("doc_id", "host", F.explode(F.array_distinct("hashes.line")).alias("line"))
+    per_document = lines.distinct()
     common = (
         per_document.groupBy("host", "line").agg(F.count("*").alias("documents"))
         .filter(F.col("documents") > MAX_DOCUMENTS).drop("documents")
     )
     return (
-        per_document.join(common, ["host", "line"]).groupBy("doc_id")
-        .agg(F.sum("n").alias("removed"), F.collect_set("line").alias("common"))
+        per_document.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"))
     )
 
 
@@ -106,10 +109,16 @@ def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str,
     )
     repeats_much = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     measured = text_measures(texts).select(
-        "doc_id", *MEASURES, ((F.col("n_words") < MIN_WORDS) | repeats_much).alias("base_failed"), *texts.columns[3:]
+        "doc_id", "host", *MEASURES, ((F.col("n_words") < MIN_WORDS) | repeats_much).alias("base_failed"),
+        _line_hashes("text").alias("hashes"), *texts.columns[3:],
+    )
+    # Measures and hashes are small and computed once; rows with texts are not stored.
+    measured = measured if others else keep(measured)
+    removed = F.aggregate(
+        F.filter("hashes", lambda line: F.array_contains("common", line["line"])), F.lit(0), lambda n, line: n + line["n"]
     )
-    remaining = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return measured.join(_common_lines(texts), "doc_id", "left").withColumn(
+    remaining = F.col("n_words") - F.when(F.col("common").isNull(), 0).otherwise(removed)
+    return measured.join(_common_lines(measured), "doc_id", "left").withColumn(
         "kept", ~F.col("base_failed") & (100 * remaining >= MIN_KEPT_PERCENT * F.col("n_words"))
     )
 

@@ -94,8 +94,8 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip((density[0] - density[1]) / TEMPERATURE, -500, 500)))
 
 
-def fit_discriminant(labeled: DataFrame) -> QuadraticDiscriminant:
-    """Fit on rows of ``statistics`` and ``label``, 0 or 1; both must occur."""
+def fit_discriminant(labeled: DataFrame) -> QuadraticDiscriminant | None:
+    """Fit on rows of ``statistics`` and ``label``, 0 or 1; None if not both occur."""
     size = len(STATISTICS)
     upper = [(i, j) for i in range(size) for j in range(i, size)]
     x = [F.col("statistics")[i] for i in range(size)]
@@ -107,7 +107,7 @@ def fit_discriminant(labeled: DataFrame) -> QuadraticDiscriminant:
         ).collect()
     }
     if set(sums) != {0, 1}:
-        raise ValueError("labels of both classes are needed")
+        return None
     total = sum(row["n"] for row in sums.values())
     priors, means, covariances = [], [], []
     for label in (0, 1):
@@ -138,6 +138,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score means that label 1 is likelier, and 0.3 or more predicts it.  Null,
     empty and wordless texts get a score too.  A null id is held out.  Labels
     that are null are left out, repeated ones count as often as they occur.
+    Without labels of both classes nothing can be learned, and every score is 0.5.
     Only ``text`` decides a score.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -147,10 +148,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column("statistics").flatten().to_numpy().reshape(batch.num_rows, -1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(model.scores(rows))], ["doc_id", "score"]
-            )
+            rows = batch.column("statistics").flatten().to_numpy().reshape(batch.num_rows, len(STATISTICS))
+            found = model.scores(rows) if model else np.full(len(rows), 0.5)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     return found.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", F.coalesce(fold("doc_id") == 0, F.lit(True)).alias("held_out"), "score",

@@ -140,7 +140,11 @@ def encode_texts(docs: DataFrame, model: str, id_column: str = "doc_id", text_co
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """Add ``text``, decoded from ``piece_ids``; no pieces give an empty text."""
+    """Add ``text``, decoded from ``piece_ids``; no pieces give an empty text.
+
+    A column ``text`` that is there already makes room for the decoded one.
+    """
+    encoded = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(model)

@@ -27,8 +27,9 @@ from basketry.sources.tables import read_table
 
 # Shorter payloads are always stored in full.
 MIN_REVISIT_BYTES = 100
-# One file is read by one task, which holds its compressed bytes.
-RECORDS_PER_FILE = 5_000
+# An archive ends with the record that takes it to this size.  It is written as one
+# value and read by one task, which holds its compressed bytes.
+ARCHIVE_BYTES = 1 << 25
 PIECE = 1 << 16
 BATCH_BYTES = 1 << 24
 
@@ -80,8 +81,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     The text writer is Spark's only one for free-form files, and it ends every
     row with a separator.  A gzip member ends with the high byte of its length,
-    zero below 16 MiB, so that byte serves as the separator; an empty member is
-    put after a longer record.
+    zero below 16 MiB, so that byte of an archive's last member serves as the
+    separator; an empty member is put after a longer record.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
@@ -101,17 +102,25 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = zlib.compress(b"", wbits=31)
+        archive = bytearray()
+
+        def closed() -> pa.RecordBatch:
+            whole = bytes(archive if archive[-1] == 0 else archive + nothing)
+            archive.clear()
+            return pa.RecordBatch.from_arrays([pa.array([whole[:-1]], pa.binary())], ["archive"])
+
         for batch in batches:
-            members = []
             for i in range(batch.num_rows):
-                member = _page_record({c: batch.column(c)[i].as_py() for c in batch.schema.names}, date)
-                members.append((member if member[-1] == 0 else member + nothing)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["record"])
+                archive += _page_record({c: batch.column(c)[i].as_py() for c in batch.schema.names}, date)
+                if len(archive) >= ARCHIVE_BYTES:
+                    yield closed()
+        if archive:
+            yield closed()
 
     (
-        rows.mapInArrow(pack, "record binary").select(F.col("record").cast("string"))
+        rows.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
         .write.option("encoding", "ISO-8859-1").option("lineSep", "\0")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        .option("maxRecordsPerFile", 1).text(folder)
     )
 
 
