@@ -19,10 +19,13 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +37,13 @@ WINDOW = 4096
 END_ID = 2
 # Windows that are filled together.
 GROUP_WINDOWS = 64
-# Longer texts are encoded in parts of about so many characters, cut at spaces.
-TEXT_PART = 1 << 18
+END = np.uint32(END_ID)
+# What the vocabulary adds to the last token of a word.
+WORD_END = "</w>"
+# Words and their tokens that a task remembers, in bytes; then it starts afresh.
+REMEMBERED_BYTES = 1 << 23
+# Bytes of text encoded at a time, one text at least.
+TEXT_BYTES = 1 << 22
 
 # A piece: document (a number within the task), begin and end.
 Piece = tuple[int, int, int]
@@ -127,30 +135,81 @@ def _last_windows(pieces: list[Piece]) -> list[list[Piece]]:
     return windows
 
 
-def text_parts(text: str) -> list[str]:
-    """A text cut at spaces, which never lie within a word of the vocabulary."""
-    parts, begin = [], 0
-    while len(text) - begin > TEXT_PART:
-        cut = text.find(" ", begin + TEXT_PART)
-        if cut < 0:
-            break
-        parts.append(text[begin:cut])
-        begin = cut
-    return [*parts, text[begin:]]
+class Vocabulary:
+    """Token ids of words, remembered once the tokenizer has given them.
+
+    This is for tokenizers that split at white space and drop it.  Tokens never
+    reach across it, nor from a letter or digit into a stop or comma.  So a text's
+    tokens are those of the stretches between such places, one after another.
+    Capitals A-Z have the tokens of small letters.
+    """
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._known: dict[str, bytes] = {}
+        self._size = 0
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[i for token, i in tokens.items() if token.endswith(WORD_END)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        # Words of letters alone are encoded as one text and told apart by their last tokens.
+        plain = [word for word in words if word.isalpha()]
+        joined = self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.uint32)
+        ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) == len(plain):
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self._known[word] = data[begin:end]
+                begin = end
+        rest = [word for word in words if word not in self._known]
+        for word, encoding in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self._known[word] = array("I", encoding.ids).tobytes()
+        self._size += sum(len(word) + len(self._known[word]) for word in words)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's token ids and the end mark; a null is an empty text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        apart = pc.replace_substring(pc.replace_substring_regex(texts, "([A-Za-z0-9])([.,])", r"\1 \2"), "\n", " ")
+        # A text with this may name a special token, where capitals matter.  (ascii_lower
+        # misplaces the texts of a slice, but these are new arrays.)
+        small = pc.if_else(pc.match_substring(apart, "<|"), apart, pc.ascii_lower(apart))
+        split = pc.split_pattern(small, " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if self._size > REMEMBERED_BYTES:
+            self._known.clear()
+            self._size = 0
+        if new := [word for word in distinct if word not in self._known]:
+            self._learn(new)
+        tokens = [self._known[word] for word in distinct]
+        ids = np.frombuffer(b"".join(tokens), np.uint32)
+        lengths = np.array([len(x) // 4 for x in tokens], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        which = words.indices.to_numpy()
+        lengths = lengths[which]
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        ids = ids[np.repeat(begins[which] - total[:-1], lengths) + np.arange(total[-1])]
+        ends = total[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [np.append(ids[i:j], END) for i, j in zip(ends[:-1], ends[1:])]
+
+
+@lru_cache(maxsize=1)
+def load_vocabulary(path: str) -> Vocabulary:
+    """One vocabulary per worker, which remembers words from task to task."""
+    return Vocabulary(path)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each document's id and its tokens with the end mark."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    vocabulary = load_vocabulary(path)
     for batch in batches:
-        for part in slices(batch, "text"):
-            texts = [text_parts(text or "") for text in part.column("text").to_pylist()]
-            found = iter(tokenizer.encode_batch_fast([x for parts in texts for x in parts], add_special_tokens=False))
-            for doc_id, parts in zip(part.column("doc_id").to_pylist(), texts):
-                yield doc_id, np.array([i for _ in parts for i in next(found).ids] + [END_ID], "<u4")
+        for part in slices(batch, "text", limit=TEXT_BYTES):
+            yield from zip(part.column("doc_id").to_pylist(), vocabulary.encode(part.column("text")))
 
 
 def pack_documents(
