@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import ensure_checkpoint_dir
@@ -34,3 +37,20 @@ def rows_with(rows: DataFrame, ids: DataFrame, keep_them: bool = True) -> DataFr
 def sent_if_small(ids: DataFrame) -> DataFrame:
     """Mark a stored table of a few ids per row for broadcasting if it has few enough rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+# Rows of documents that go to a Python worker at a time; texts are long, and an
+# executor holds several such batches.
+BATCH_ROWS = 500
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the memory of Python steps over texts that are computed within the block."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm import packing, turn_repair, vector_codes
@@ -63,6 +64,18 @@ def test_differencing_balances_windows():
     assert sums == sorted(sums, reverse=True) and sums[0] - sums[-1] < 100
 
 
+def test_vocabulary_gives_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, vocabulary, rng = Tokenizer.from_file(path), packing.Vocabulary(path), random.Random(6)
+    signs = [*"aAbBsS.,'!? \n\t-_12\u00e9e\u0301\u03a3\u0130\u00df\u4e2d<|>\u2026", "<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", "\x1c"]
+    texts = ["".join(rng.choice(signs) for _ in range(50)) for _ in range(1500)]
+    texts = pa.array([*texts, None, "", *texts]).slice(700, 1500)  # a slice, as batches are cut
+    expected = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts.to_pylist()]
+    assert [x.tolist() for x in vocabulary.encode(texts)] == expected
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -116,6 +116,24 @@ def test_repeats_whose_parts_earlier_documents_hold(spark):
     assert {tuple(r) for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()} == expected
 
 
+def test_every_exact_repeat_is_found(spark):
+    rng = random.Random(12)
+    pool = [words(4000 + i, rng.randrange(20, 90)) for i in range(25)]
+    texts = {i: sum((rng.choice(pool) if rng.random() < 0.7 else words(rng.random(), 40) for _ in range(5)), []) for i in range(80)}
+    found = {i: set() for i in texts}
+    for r in repeated_passages.repeated_passages(documents(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect():
+        found[r.doc_id].update(range(r.start_word, r.end_word))
+    seen, repeats = set(), 0
+    for i, text in texts.items():
+        windows = [tuple(text[k:k + 50]) for k in range(len(text) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                repeats += 1
+                assert found[i].issuperset(range(k, k + 50)), (i, k)
+        seen.update(windows)
+    assert repeats > 1000
+
+
 def test_contamination(spark):
     item = words(3, 12)
     benchmark = spark.createDataFrame(
@@ -129,6 +147,13 @@ def test_contamination(spark):
     assert found[3] == (9, [], []) and found[20] == (0, [], []) and len(rows) == 9
 
 
+def test_short_items_remove_no_document(spark):
+    item = words(3, 12)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "the"), (3, None)], "item_id long, text string")
+    docs = documents(spark, [(1, f"see {' '.join(item)}"), (2, "the end")])
+    assert [r.doc_id for r in contamination.without_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_contamination_in_several_blocks(spark, docs, monkeypatch):
     benchmark = spark.createDataFrame([(i, " ".join(BASE[i:i + 15])) for i in range(0, 90, 9)], "item_id long, text string")
     whole = contamination.contaminated_words(docs, benchmark).collect()
@@ -156,6 +181,12 @@ def test_sentence_pieces_round_trip(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(TEXTS)) | {99: ""}
 
 
+def test_decoded_text_replaces_a_column_of_that_name(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(documents(spark, [(1, "a b")]), path).withColumn("text", F.lit(5))
+    assert [r.text for r in sentence_pieces.decode_texts(encoded, path).select("text").collect()] == ["a b"]
+
+
 def test_sentence_pieces_have_the_best_score():
     codec = sentence_pieces.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     scores = {"".join(k): v for k, v in codec.automaton.items()}
@@ -177,6 +208,15 @@ def test_line_rules(spark):
     assert rows[23].n_words == 2 and rows[20].n_words == 0
 
 
+def test_repeated_rows_lose_common_lines_once(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    common = " ".join(words(4, 40))
+    own = {i: " ".join(words(i, 60)).translate(letters) for i in range(101)}
+    rows = [(i, f"{common}\n{text}") for i, text in own.items()]
+    found = line_rules.quality_rules(documents(spark, rows + rows[:1])).collect()
+    assert len(found) == 102 and all(r.kept for r in found)
+
+
 def test_kept_documents_lose_common_lines(spark):
     letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in digits count as equal
     own = {i: " ".join(words(i, 60)).translate(letters) for i in range(500, 601)}
@@ -195,12 +235,6 @@ def test_licenses(spark):
 
 
 LICENSE_SENTENCES = {
-    "spdx-mit": "// SPDX-License-Identifier: MIT",
-    "spdx-apache-2": "# SPDX-License-Identifier: Apache-2.0",
-    "spdx-gpl-3": "# SPDX-License-Identifier: GPL-3.0-only",
-    "spdx-gpl-2": "/* SPDX-License-Identifier: GPL-2.0 */",
-    "spdx-gpl-3-later": "# SPDX-License-Identifier: GPL-3.0-or-later",
-    "spdx-gpl-2-later": "# SPDX-License-Identifier: GPL-2.0+",
     "mit-named": "Released under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies.",
@@ -213,6 +247,13 @@ LICENSE_SENTENCES = {
     "gpl-3-named": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-2-named": "This work is licensed under the GNU General Public License, version 2.",
     "or-later": "Use this license or (at your option) any later version.",
+    "lgpl-3-named": "Use it under the terms of the GNU Lesser General Public License, version 3.",
+    "lgpl-2.1-named": "Use it under the terms of the GNU Lesser General Public License, version 2.1.",
+    "agpl-3-named": "Use it under the GNU Affero General Public License, version 3.",
+    "mpl-2-named": "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee.",
+    "cc0": "Dedicated under CC0 1.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "bsd-grant": "Redistribution and use in source and binary forms are permitted.",
     "bsd-source": "Redistributions of source code must retain the above copyright notice.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice.",
@@ -231,6 +272,26 @@ def test_each_license_sentence_is_found(spark):
     assert [r.sentence_ids for r in sorted(rows)] == [[name] for name in LICENSE_SENTENCES]
 
 
+SPDX_TAGS = {
+    "// SPDX-License-Identifier: MIT": ["MIT"],
+    "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+    "# SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+    "/* SPDX-License-Identifier: GPL-2.0 */": ["GPL-2.0"],
+    "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"],
+    "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "# SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "-- spdx-license-identifier: (BSD-3-Clause and MPL-2.0)": ["BSD-3-Clause", "MPL-2.0"],
+    "/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */\nAll rights reserved.": ["GPL-2.0", "All-Rights-Reserved"],
+    "SPDX-License-Identifier: ": [],
+}
+
+
+def test_spdx_tags(spark):
+    rows = sorted(licenses.scan_licenses(documents(spark, list(enumerate(SPDX_TAGS)))).collect())
+    assert [r.licenses for r in rows] == list(SPDX_TAGS.values())
+
+
 GPL_NOTICE = """
  * This program is free software{} you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
@@ -258,9 +319,10 @@ THIS SOFTWARE IS PROVIDED BY THE OWNER "AS IS" AND ANY EXPRESS OR IMPLIED WARRAN
 
 
 def test_whole_license_notices(spark):
-    texts = [GPL_NOTICE.format(":", ",", 3), GPL_NOTICE.format(";", ";", 2), APACHE_NOTICE, BSD_NOTICE]
+    mit = "Copyright 2001. All rights reserved.\n\n" + " ".join(LICENSE_SENTENCES[x] for x in ("mit-grant", "mit-notice", "as-is"))
+    texts = [GPL_NOTICE.format(":", ",", 3), GPL_NOTICE.format(";", ";", 2), APACHE_NOTICE, BSD_NOTICE, mit]
     rows = sorted(licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect())
-    assert [r.licenses for r in rows] == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"]]
+    assert [r.licenses for r in rows] == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["Apache-2.0"], ["BSD-2-Clause"], ["MIT"]]
     assert rows[2].n_unmatched == 0
 
 
@@ -271,6 +333,14 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert right.first()[0] > 0.95
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
+def test_quality_without_labels_of_both_classes(spark, docs, labels):
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    assert {r.score for r in quality_classifier.quality_scores(docs, labels).collect()} == {0.5}
+    assert quality_classifier.without_low_quality(docs, labels).count() == docs.count()
+    assert quality_classifier.quality_scores(docs.limit(0), labels).collect() == []
+
+
 def test_archives(spark, tmp_path):
     html = "é" * 60
     pages = [(1, "http://a/ b\n", html), (0, None, html), (2, "u", "short"), (3, "u", "short"), (4, "u", None),
