@@ -18,16 +18,16 @@ from basketry.llm.near_duplicates import without_near_duplicates
 from basketry.llm.quality_classifier import without_low_quality
 from basketry.llm.repeated_passages import without_repeated_passages
 from basketry.llm.sentence_pieces import encode_texts
+from basketry.llm.storage import BATCH_ROWS, small_batches
 from basketry.session import scratch_path
 from basketry.sources.tables import read_table
 
-# Rows of documents that go to a Python worker at a time; texts are long, and an
-# executor holds several such batches.
-BATCH_ROWS = 500
-
 
 def in_small_batches(spark: SparkSession) -> None:
-    """Bound the memory of stages that run Python over texts."""
+    """Bound the memory of a stage that runs Python over texts when its result is written.
+
+    The setting outlasts the stage; ``run`` puts back the one before.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
@@ -74,8 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; results go to the shared scratch folder."""
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_path(spark, f"corpus-{uuid.uuid4()}")
-    for name, stage in STAGES:
-        path = os.path.join(folder, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            path = os.path.join(folder, name)
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
