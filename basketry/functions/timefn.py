@@ -78,3 +78,15 @@ def date_parts(ts, prefix: str = "") -> dict[str, Column]:
         f"{prefix}month_id": month_id(t),
         f"{prefix}iso_date": F.date_format(t, "yyyy-MM-dd"),
     }
+
+
+def parse_time(text) -> Column:
+    """Wall-clock time from ISO text or from seconds or milliseconds since 1970; else null.
+
+    Only the first 19 characters of ISO text count, so an offset is dropped, never
+    applied.  A space may stand for the "T".
+    """
+    t = F.trim(col_(text))
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}"), F.substring(t, 1, 19)).try_cast("timestamp_ntz")
+    epoch = F.when(t.rlike(r"^\d{9,10}$"), t.cast("long")).when(t.rlike(r"^\d{12,13}$"), F.floor(t.cast("long") / 1000))
+    return F.coalesce(iso, F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=epoch))

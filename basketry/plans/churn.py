@@ -216,19 +216,18 @@ def save_churn_model(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def visit_change_models(t: Tables) -> tuple[DataFrame, dict]:
-    """Lasso and elastic-net fits of the change in visits on log1p features, penalties
-    chosen by CV on training rows; coefficients are per standard deviation of log1p."""
+    """Lasso and elastic-net fits of the change in visits on the cohort features, penalties
+    chosen by CV on training rows; coefficients are per standard deviation."""
     rows = churn_study_rows(t).withColumn("label", F.col("visit_change").cast("double"))
-    # Counts and loss sums are right-skewed; log1p keeps heavy users from dominating the fit.
-    rows = rows.withColumns({c: F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in CHURN_FEATURES}).cache()
-    feats = [c for c in CHURN_FEATURES]
+    rows = rows.cache()
+    feats = [c for c in CHURN_FEATURES if c != "weighted_loss"]
     stats = scaling_stats(rows.where("is_train"), feats)
     scaled_cols = [f"{c}_z" for c in feats]
     data = assemble(apply_scaling(rows, stats, "_z"), scaled_cols)
     train, test = data.where("is_train"), data.where(~F.col("is_train"))
     mean_train = train.agg(F.avg("label")).first()[0]
     out, report = [], {}
-    regs = (0.001, 0.01, 0.05, 0.1, 0.3, 1.0, 3.0)
+    regs = [k / 10 for k in range(1, 9)]
     for name, mix in (("lasso", 1.0), ("elastic_net", 0.5)):
         m = fit_linear_cv(train, "label", mix, regs)
         pred = m.transform(test)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.mathfn import correlation, seeded_hash
+from basketry.functions.mathfn import clip, correlation, seeded_hash
 from basketry.functions.tiers import decile_tier
 from basketry.functions.timefn import to_local
 from basketry.operators.ranking import global_row_number
@@ -14,7 +14,7 @@ from basketry.operators.relational import hour_number, latest_per_key, time_lags
 from basketry.plans.common import delivered_orders
 from basketry.plans.demand import ZONE_DAILY_DEMAND_SQL, region_lost_demand_frame, zone_daily_demand_frame
 from basketry.plans.dimensions import customer_zones_frame
-from basketry.plans.orders import zone_late_rates_frame, zone_size_frame
+from basketry.plans.orders import ZONE_LATE_RATES_SQL, zone_late_rates_frame, zone_size_frame
 from basketry.sources.tables import Tables
 
 WET_RATE = 0.01
@@ -475,3 +475,76 @@ SELECT a.zone_id, a.measure, count(*) AS n,
 FROM s a JOIN s b ON b.zone_id = a.zone_id AND b.measure = a.measure AND b.hour = a.hour - INTERVAL 7 DAY
 GROUP BY ALL
 """
+
+
+MIN_SNOW_DEMAND = 20
+# Measure and the range that its deltas are kept within.
+SNOW_MEASURES = {"lost_ratio": (-0.1, 0.3), "late_pct": (-0.25, 0.45)}
+
+
+def snow_deltas(t: Tables) -> DataFrame:
+    """``measure, zone_id, delta``: each snow day against the zone's days without snow on the same weekday."""
+    demand = zone_daily_demand_frame(t)
+    snow = exposure_days_frame(t).where("precipitation_type = 'snow' and exposed").select("zone_id", "day", F.lit(True).alias("snow"))
+    late = zone_late_rates_frame(t).select("zone_id", "day", "late_pct")
+    days = (
+        demand.join(late, ["zone_id", "day"], "left").join(snow, ["zone_id", "day"], "left")
+        .withColumn("snow", F.coalesce("snow", F.lit(False)))
+        .withColumn("lost_ratio", F.when(F.col("demand") != 0, F.col("lost") / F.col("demand")))
+    )
+    weekday = Window.partitionBy("zone_id", F.weekday("day"))
+    deltas = []
+    for name, (low, high) in SNOW_MEASURES.items():
+        usual = F.avg(F.when(~F.col("snow"), F.col(name))).over(weekday)
+        deltas.append(F.struct(F.lit(name).alias("measure"), clip(F.round(F.col(name) - usual, 9), low, high).alias("delta")))
+    return (
+        days.select("zone_id", "snow", "demand", F.array(*deltas).alias("deltas"))
+        .where(F.col("snow") & (F.col("demand") >= MIN_SNOW_DEMAND))
+        .select("zone_id", F.inline("deltas")).where("delta is not null")
+    )
+
+
+def snow_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and spread of the rise of lost demand and lateness on snow days, per subset of zone-days."""
+    zone = Window.partitionBy("measure", "zone_id")
+    deltas = snow_deltas(Tables(spark, data_dir)).withColumns(
+        {"highest": F.max("delta").over(zone), "lowest": F.min("delta").over(zone)}
+    )
+    subsets = F.array_compact(F.array(
+        F.lit("all"), F.when((F.col("highest") > 0) & (F.col("lowest") >= 0), "positive_zones"),
+        F.when(F.col("delta") > 0, "positive_days"),
+    ))
+    return deltas.select("measure", F.explode(subsets).alias("subset"), "delta").groupBy("measure", "subset").agg(
+        F.count("*").alias("n"), F.avg("delta").alias("mean_delta"), F.stddev_samp("delta").alias("std_delta")
+    )
+
+
+def _snow_effect_sql() -> str:
+    bounds = " ".join(f"WHEN '{m}' THEN least({high}, greatest({low}, d))" for m, (low, high) in SNOW_MEASURES.items())
+    return f"""
+WITH dem AS ({ZONE_DAILY_DEMAND_SQL}), late AS ({ZONE_LATE_RATES_SQL}), wet AS ({WEATHER_EXPOSURE_DAYS_SQL}),
+j AS (
+  SELECT dem.zone_id, dem.day, demand, CASE WHEN demand <> 0 THEN lost / demand END AS lost_ratio, late_pct,
+         coalesce(wet.exposed, FALSE) AS snow
+  FROM dem LEFT JOIN late USING (zone_id, day)
+  LEFT JOIN wet ON wet.zone_id = dem.zone_id AND wet.day = dem.day AND wet.precipitation_type = 'snow'
+),
+m AS (
+  SELECT zone_id, day, demand, snow, 'lost_ratio' AS measure, lost_ratio AS v FROM j
+  UNION ALL SELECT zone_id, day, demand, snow, 'late_pct', late_pct FROM j
+),
+d AS (
+  SELECT *, round(v - avg(v) FILTER (WHERE NOT snow) OVER (PARTITION BY measure, zone_id, isodow(day)), 9) AS d FROM m
+),
+k AS (SELECT zone_id, measure, CASE measure {bounds} END AS delta FROM d WHERE snow AND demand >= {MIN_SNOW_DEMAND} AND d IS NOT NULL),
+z AS (SELECT *, max(delta) OVER w AS hi, min(delta) OVER w AS lo FROM k WINDOW w AS (PARTITION BY measure, zone_id)),
+s AS (
+  SELECT measure, 'all' AS subset, delta FROM z
+  UNION ALL SELECT measure, 'positive_zones', delta FROM z WHERE hi > 0 AND lo >= 0
+  UNION ALL SELECT measure, 'positive_days', delta FROM z WHERE delta > 0
+)
+SELECT measure, subset, count(*) AS n, avg(delta) AS mean_delta, stddev_samp(delta) AS std_delta FROM s GROUP BY ALL
+"""
+
+
+SNOW_EFFECT_SIZE_SQL = _snow_effect_sql()

@@ -22,6 +22,7 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
         "created_at", "window_ends_at", "pick_started_at", "pick_ended_at", "delivered_at",
         "dropoff_lat", "dropoff_lon", "rating", "lines", "ingested_at",
     ),
+    "drives": ("order_id", "departed_at", "arrived_at"),
     "sessions": (
         "session_token", "user_id", "zone_id", "store_id", "started_at", "ended_at", "stage",
         "user_type", "n_events", "window_availability", "wait_minutes", "lost_estimate",
@@ -80,24 +81,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema=None) -> DataFrame:
-    """CSV or TSV with a header; give a schema to skip inference on large inputs."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def read_folder(spark: SparkSession, path_glob: str, key_pattern: str, key_name: str = "entity",
-                fmt: str = "csv") -> DataFrame:
-    """Stack every file matching a glob and recover the entity from each file name."""
-    from pyspark.sql import functions as F
-
-    df = spark.read.format(fmt).option("header", True).load(path_glob)
-    return df.withColumn(
-        key_name, F.regexp_extract(F.col("_metadata.file_name"), key_pattern, 1)
-    )

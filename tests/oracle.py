@@ -12,7 +12,7 @@ import duckdb
 
 TABLE_NAMES = (
     "zones", "stores", "calendar_days", "store_hours", "store_traffic", "deliveries", "sessions",
-    "accounts", "workers", "supply_snapshots", "weather_readings", "store_scores",
+    "drives", "accounts", "workers", "supply_snapshots", "weather_readings", "store_scores",
 )
 
 
