@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.clv import fit_bgnbd, fit_gamma_gamma, fit_pareto, hyp2f1, pareto_loglik
-from basketry.operators.mixed import reml_objective
-from basketry.plans import churn, conversion, customer_value, demand, gap, traffic, trips, wages, workforce
+from basketry.operators.mixed import fit_random_slopes, reml_sums, reml_value
+from basketry.operators.optimize import nelder_mead
+from basketry.plans import churn, conversion, customer_value, demand, gap, traffic, trips, wages, waits, workforce
 
 
 @pytest.fixture(scope="module")
@@ -165,15 +166,49 @@ def test_reml_from_group_statistics_equals_dense_form():
         yy.append(y @ y)
         n.append(m)
     theta = np.array([math.log(0.2), math.log(0.5), 0.1, math.log(0.3)])
-    got = reml_objective(theta, np.array(S), np.array(c), np.array(yy), np.array(n, dtype=float))
+    got = reml_value(reml_sums(theta, np.array(S), np.array(c), np.array(yy), np.array(n, dtype=float)))
     assert got == pytest.approx(dense_reml(groups, theta), rel=1e-9)
 
 
-def test_mixed_model_runs(spark, sf001):
-    from basketry.plans import waits
-
-    out = waits.mixed_wait_model(spark, sf001).collect()
-    assert out and all(np.isfinite(r.intercept) and np.isfinite(r.slope) for r in out)
+def exact_lines(groups):
+    """Each group's line at the best variances that a simplex search finds on the statistics of all groups."""
+    S, c = np.array([X.T @ X for X, _ in groups]), np.array([X.T @ y for X, y in groups])
+    yy, n = np.array([y @ y for _, y in groups]), np.array([float(len(y)) for _, y in groups])
+    searches = [nelder_mead(lambda th: reml_value(reml_sums(th, S, c, yy, n)), np.array(start), tol=1e-12, max_iter=2000, restarts=2)
+                for start in ([0.0, 0.0, 0.0, 0.0], [2.0, 1.0, -0.5, -1.0])]
+    theta, _ = min(searches, key=lambda found: found[1])
+    D = np.array([[math.exp(theta[1]), 0.0], [theta[2], math.exp(theta[3])]])
+    D = D @ D.T
+    shrink = np.linalg.inv(math.exp(theta[0]) * np.eye(2) + D @ S) @ D
+    A = (S - S @ shrink @ S).sum(axis=0)
+    beta = np.linalg.solve(A, (c - np.einsum("gij,gjk,gk->gi", S, shrink, c)).sum(axis=0))
+    return beta + np.einsum("gij,gj->gi", shrink, c - S @ beta)
+
+
+def test_mixed_model_equals_exact_solution(spark):
+    rng = np.random.default_rng(8)
+    groups, rows = [], []
+    for g in range(30):
+        x = rng.uniform(0, 40, 6 + g % 5)
+        y = 300 + rng.normal(0, 25) + (4 + rng.normal(0, 1.5)) * x + rng.normal(0, 20, len(x))
+        groups.append((np.column_stack([np.ones(len(x)), x / 20]), y / 30))
+        rows += [(g, float(a), float(b)) for a, b in zip(x, y)]
+    rows += [(0, None, 5.0), (99, 1.0, None)]
+    got = fit_random_slopes(spark.createDataFrame(rows, "g long, x double, y double"), "g", "x", "y").orderBy("g").collect()
+    want = exact_lines(groups) * [30, 30 / 20]
+    assert [r.g for r in got] == list(range(30))
+    assert np.array([[r.intercept, r.slope] for r in got]) == pytest.approx(want, rel=1e-4)
+
+
+def test_mixed_wait_model_equals_exact_solution(spark, sf001):
+    waits_of = waits.wait_time_targets(spark, sf001).toPandas().astype({"ratio": float, "median_wait": float})
+    groups = [(np.column_stack([np.ones(len(z)), z["ratio"]]), z["median_wait"].to_numpy()) for _, z in waits_of.groupby("zone_id")]
+    got = waits.mixed_wait_model(spark, sf001).orderBy("zone_id").collect()
+    assert np.array([[r.intercept, r.slope] for r in got]) == pytest.approx(exact_lines(groups), rel=1e-3, abs=1e-3)
+
+
+def test_mixed_model_without_rows(spark):
+    assert fit_random_slopes(spark.createDataFrame([], "g long, x double, y double"), "g", "x", "y").count() == 0
 
 
 def test_pareto_likelihood_against_numeric_integral():
