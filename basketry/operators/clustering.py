@@ -1,86 +1,105 @@
-"""Clustering beyond MLlib's k-means: Ward linkage over micro-clusters and DBSCAN counts."""
+"""Clustering beyond MLlib's k-means: Ward linkage and DBSCAN counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.session import ensure_checkpoint_dir
 
-MAX_MICRO_CLUSTERS = 200
-
-
-def ward_merge_order(centroids: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Greedy Ward merges of weighted centroids: merge cost |A||B|/(|A|+|B|) ||cA - cB||^2."""
-    c = centroids.astype(float).copy()
-    w = sizes.astype(float).copy()
-    alive = list(range(len(w)))
-    merges = []
-    while len(alive) > 1:
-        best = None
-        for i_pos, i in enumerate(alive):
-            for j in alive[i_pos + 1:]:
-                cost = w[i] * w[j] / (w[i] + w[j]) * float(((c[i] - c[j]) ** 2).sum())
-                if best is None or cost < best[0]:
-                    best = (cost, i, j)
-        _, i, j = best
-        c[i] = (w[i] * c[i] + w[j] * c[j]) / (w[i] + w[j])
-        w[i] += w[j]
-        alive.remove(j)
-        merges.append((i, j))
-    return merges
-
-
-def cut_merges(n: int, merges: list[tuple[int, int]], k: int) -> list[int]:
-    """Labels 0..k-1 for n items after applying merges until k groups remain."""
-    parent = list(range(n))
-
-    def find(a):
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    for i, j in merges[: max(n - k, 0)]:
-        parent[find(j)] = find(i)
-    roots = sorted({find(a) for a in range(n)})
-    index = {r: x for x, r in enumerate(roots)}
-    return [index[find(a)] for a in range(n)]
-
-
-def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int], seed: int = 5) -> DataFrame:
-    """Ward clusters for each k in ``ks``.
-
-    Up to ``MAX_MICRO_CLUSTERS`` points are merged exactly.  Beyond that, k-means
-    first summarizes the points into that many weighted micro-clusters on the
-    executors, and Ward merges those centroids (an approximation of Ward on all
-    points).  Labels go back to the points through a small lookup table.
+# Clusters that one task compares with as many others.
+BLOCK = 2_000
+
+
+def _cheapest_merges(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each cluster that seeks, its cheapest merge among those offered; equal costs go to smaller ids.
+
+    Ward's cost of merging A and B is |A||B| / (|A| + |B|) times the squared distance of their means.
     """
-    spark = points.sparkSession
-    n = points.count()
-    if n == 0:
-        return spark.createDataFrame([], f"{key} long, k int, cluster int")
-    if n <= MAX_MICRO_CLUSTERS:
-        micro = points.withColumn("_micro", F.dense_rank().over(Window.orderBy(key)) - 1)
-    else:
-        km = KMeans(k=MAX_MICRO_CLUSTERS, seed=seed, featuresCol="features", predictionCol="_micro").fit(points)
-        micro = km.transform(points)
-    stats = micro.groupBy("_micro").agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).orderBy("_micro").collect()
-    ids = [int(r["_micro"]) for r in stats]
-    cent = np.array([[float(r[c]) for c in cols] for r in stats])
-    sizes = np.array([float(r["_n"]) for r in stats])
-    merges = ward_merge_order(cent, sizes)
-    rows = []
+    own, other = rows[rows["seeks"]], rows[~rows["seeks"]].sort_values("node")
+    a, b = own["node"].to_numpy(), other["node"].to_numpy()
+    if len(a) == 0 or len(b) == 0:
+        return pd.DataFrame({"node": [], "cost": [], "low": [], "high": []})
+    u, v = own["size"].to_numpy()[:, None], other["size"].to_numpy()[None, :]
+    cost = np.zeros((len(a), len(b)))
+    for x, y in zip(np.stack(own["sums"]).T, np.stack(other["sums"]).T):
+        cost += (x[:, None] / u - y[None, :] / v) ** 2
+    cost *= u * v / (u + v)
+    # A merge costs no less than those before it; this keeps rounding from saying otherwise.
+    cost = np.maximum(cost, np.maximum(own["height"].to_numpy()[:, None], other["height"].to_numpy()[None, :]))
+    cost[a[:, None] == b[None, :]] = np.inf
+    best = cost.argmin(axis=1)
+    found = pd.DataFrame({
+        "node": a, "cost": cost[np.arange(len(a)), best], "low": np.minimum(a, b[best]), "high": np.maximum(a, b[best]),
+    })
+    return found[np.isfinite(found["cost"])]
+
+
+def _mutual_merges(clusters: DataFrame, number: int) -> DataFrame:
+    """(node, into, cost) for both sides of each pair of clusters that are each other's cheapest merge."""
+    blocks = -(-number // BLOCK)
+    own, each = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    seeking = clusters.select("node", "size", "sums", "height", F.lit(True).alias("seeks"), own.alias("a"), each.alias("b"))
+    offered = clusters.select("node", "size", "sums", "height", F.lit(False).alias("seeks"), each.alias("a"), own.alias("b"))
+    found = seeking.unionByName(offered).groupBy("a", "b").applyInPandas(
+        _cheapest_merges, "node long, cost double, low long, high long"
+    )
+    best = found.groupBy("node").agg(F.min(F.struct("cost", "low", "high")).alias("merge"))
+    both = best.groupBy("merge").count().where("count = 2")
+    return both.select(F.explode(F.array("merge.low", "merge.high")).alias("node"), F.col("merge.low").alias("into"), "merge.cost")
+
+
+def _before(bound: Column) -> Callable[[Column], Column]:
+    return lambda step: step < bound
+
+
+def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[int]) -> DataFrame:
+    """Exact Ward clusters for each k in ``ks``: ``key``, k and a cluster number from 0.
+
+    Each round merges all pairs of clusters that are each other's cheapest
+    merge, which gives the same tree as one cheapest merge after another.  Costs
+    are computed in blocks, so no task holds all points.  Equal points always
+    share a cluster; with fewer different points than k, each gets its own.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    members = points.select(key, F.min(key).over(Window.partitionBy(*cols)).cast("long").alias("node"), *cols).checkpoint()
+    clusters = members.groupBy("node").agg(
+        F.count(F.lit(1)).cast("double").alias("size"), F.array(*(F.sum(F.col(c).cast("double")) for c in cols)).alias("sums"),
+        F.lit(0.0).alias("height"),
+    ).checkpoint()
+    # The clusters that each point has been in, and the cost and round of the merge that made them.
+    first = F.struct(F.lit(-1.0).alias("height"), F.lit(0).alias("round"), "node")
+    members = members.select(key, "node", F.array(first).alias("path"))
+    turn = 0
+    while (number := clusters.count()) > 1:
+        turn += 1
+        merges = _mutual_merges(clusters, number).checkpoint()
+        into = F.coalesce("into", "node").alias("node")
+        clusters = clusters.join(merges, "node", "left").groupBy(into).agg(
+            F.sum("size").alias("size"), F.array(*(F.sum(F.col("sums")[i]) for i in range(len(cols)))).alias("sums"),
+            F.max(F.coalesce("cost", "height")).alias("height"),
+        ).checkpoint()
+        step = F.struct(F.col("cost").alias("height"), F.lit(turn).alias("round"), F.col("into").alias("node"))
+        path = F.when(F.col("into").isNull(), F.col("path")).otherwise(F.array_append("path", step)).alias("path")
+        members = members.join(merges, "node", "left").select(key, into, path).checkpoint()
+    # k clusters are left when the k - 1 costliest merges are undone.
+    steps = members.select(F.explode("path").alias("step")).where("step.round > 0").distinct()
+    costliest = [row.step for row in steps.orderBy(F.desc("step")).limit(max(ks) - 1).collect()]
+    cuts = []
     for k in ks:
-        labels = cut_merges(len(ids), merges, min(k, len(ids)))
-        rows += [(mid, int(k), int(lab)) for mid, lab in zip(ids, labels)]
-    lookup = spark.createDataFrame(rows, "_micro int, k int, cluster int")
-    out = micro.withColumn("_micro", F.col("_micro").cast("int")).join(F.broadcast(lookup), "_micro")
-    return out.select(key, "k", "cluster")
+        left = F.col("path")
+        if undone := costliest[:k - 1]:
+            height, last, node = undone[-1]
+            bound = F.struct(F.lit(height).alias("height"), F.lit(last).alias("round"), F.lit(node).cast("long").alias("node"))
+            left = F.filter("path", _before(bound))
+        cuts.append(F.struct(F.lit(k).alias("k"), F.array_max(left)["node"].alias("node")))
+    found = members.select(key, F.explode(F.array(*cuts)).alias("cut")).select(key, "cut.*")
+    numbers = found.select("k", "node").distinct().withColumn("cluster", F.row_number().over(Window.partitionBy("k").orderBy("node")) - 1)
+    return found.join(numbers, ["k", "node"]).select(key, "k", "cluster")
 
 
 def _grid_pairs(points: DataFrame, key: str, cols: Sequence[str], eps: float) -> DataFrame:

@@ -136,7 +136,7 @@ def ward_frame(t: Tables, ks=(7, 8)) -> DataFrame:
 
 
 def wage_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ward-linkage clusters (7 and 8) of stores on wage scores, built over micro-clusters."""
+    """Ward-linkage clusters (7 and 8) of stores on wage scores."""
     return ward_frame(Tables(spark, data_dir))
 
 
