@@ -53,6 +53,33 @@ def _mutual_merges(clusters: DataFrame, number: int) -> DataFrame:
     return both.select(F.explode(F.array("merge.low", "merge.high")).alias("node"), F.col("merge.low").alias("into"), "merge.cost")
 
 
+STEPS = "array<struct<height: double, round: int, node: long>>"
+
+
+def _remaining_merges(clusters: pd.DataFrame) -> pd.DataFrame:
+    """Merge at most a block of clusters down to one; for each, the merged clusters it becomes part of."""
+    clusters = clusters.sort_values("node")
+    start, turn = clusters["node"].to_numpy(), int(clusters["round"].iloc[0])
+    nodes, size, height = start, clusters["size"].to_numpy(copy=True), clusters["height"].to_numpy(copy=True)
+    sums, now, steps = np.stack(clusters["sums"]), start.copy(), [[] for _ in start]
+    while len(nodes) > 1:
+        turn += 1
+        left = pd.DataFrame({"node": nodes, "size": size, "sums": list(sums), "height": height})
+        found = _cheapest_merges(pd.concat([left.assign(seeks=True), left.assign(seeks=False)]))
+        merges = found[found.duplicated(["cost", "low", "high"])]
+        low, high = np.searchsorted(nodes, merges["low"]), np.searchsorted(nodes, merges["high"])
+        size[low] += size[high]
+        sums[low] += sums[high]
+        height[low] = merges["cost"]
+        into = {node: (cost, a) for cost, a, b in zip(merges["cost"], merges["low"], merges["high"]) for node in (a, b)}
+        for i, node in enumerate(now):
+            if node in into:
+                cost, now[i] = into[node]
+                steps[i].append({"height": cost, "round": turn, "node": int(now[i])})
+        nodes, size, sums, height = (np.delete(x, high, axis=0) for x in (nodes, size, sums, height))
+    return pd.DataFrame({"node": start, "steps": steps})
+
+
 def _before(bound: Column) -> Callable[[Column], Column]:
     return lambda step: step < bound
 
@@ -62,8 +89,9 @@ def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[i
 
     Each round merges all pairs of clusters that are each other's cheapest
     merge, which gives the same tree as one cheapest merge after another.  Costs
-    are computed in blocks, so no task holds all points.  Equal points always
-    share a cluster; with fewer different points than k, each gets its own.
+    are computed in blocks, so no task holds all points; once a single block is
+    left, one task does its rounds.  Equal points always share a cluster; with
+    fewer different points than k, each gets its own.
     """
     ensure_checkpoint_dir(points.sparkSession)
     members = points.select(key, F.min(key).over(Window.partitionBy(*cols)).cast("long").alias("node"), *cols).checkpoint()
@@ -75,7 +103,7 @@ def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[i
     first = F.struct(F.lit(-1.0).alias("height"), F.lit(0).alias("round"), "node")
     members = members.select(key, "node", F.array(first).alias("path"))
     turn = 0
-    while (number := clusters.count()) > 1:
+    while (number := clusters.count()) > BLOCK:
         turn += 1
         merges = _mutual_merges(clusters, number).checkpoint()
         into = F.coalesce("into", "node").alias("node")
@@ -86,6 +114,8 @@ def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[i
         step = F.struct(F.col("cost").alias("height"), F.lit(turn).alias("round"), F.col("into").alias("node"))
         path = F.when(F.col("into").isNull(), F.col("path")).otherwise(F.array_append("path", step)).alias("path")
         members = members.join(merges, "node", "left").select(key, into, path).checkpoint()
+    rest = clusters.withColumn("round", F.lit(turn)).groupBy().applyInPandas(_remaining_merges, f"node long, steps {STEPS}")
+    members = members.join(rest, "node").select(key, F.concat("path", "steps").alias("path")).checkpoint()
     # k clusters are left when the k - 1 costliest merges are undone.
     steps = members.select(F.explode("path").alias("step")).where("step.round > 0").distinct()
     costliest = [row.step for row in steps.orderBy(F.desc("step")).limit(max(ks) - 1).collect()]
