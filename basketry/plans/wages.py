@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.mathfn import safe_ratio, sign0pos
 from basketry.operators.clustering import dbscan_counts, ward_labels
+from basketry.operators.models import stored_for_fitting
 from basketry.sources.tables import Tables
 
 SCORE_COLUMNS = (
@@ -117,7 +118,7 @@ def within_ss(labeled: DataFrame, label: str = "cluster") -> DataFrame:
 
 def wage_kmeans_sweep(spark: SparkSession, data_dir: str, ks=(2, 3, 4, 5), seed: int = 11) -> DataFrame:
     """K-means labels of stores on their latest eight scores for k = 2..5, with inertia."""
-    pts = cluster_points(Tables(spark, data_dir)).cache()
+    pts = stored_for_fitting(cluster_points(Tables(spark, data_dir)))
     outs = []
     for k in ks:
         model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, initMode="k-means||").fit(pts)

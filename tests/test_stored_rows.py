@@ -3,6 +3,13 @@
 from pyspark.sql import functions as F
 
 from basketry.operators import clustering
+from basketry.operators.models import stored_for_fitting
+
+
+def test_few_rows_for_a_fit_take_one_partition(spark):
+    rows = stored_for_fitting(spark.range(100).repartition(50))
+    assert rows.rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in rows.collect()) == list(range(100))
 
 
 def test_one_block_of_ward_clusters_takes_few_jobs(spark):
