@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from basketry.operators import clustering
+from basketry.operators import aggregates, clustering
 from basketry.operators.models import stored_for_fitting
 
 
@@ -12,6 +12,15 @@ def test_few_rows_for_a_fit_take_one_partition(spark):
     assert sorted(r.id for r in rows.collect()) == list(range(100))
 
 
+def test_profile_counts_with_rows_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "PROFILE_ROWS", 3)
+    rows = [(1, "a", [1]), (1, "a", [1]), (1, "a", [2]), (None, "b", None), (None, "b", None), (2, None, [1])]
+    df = spark.createDataFrame(rows, "x long, y string, lines array<long>")
+    found = {r.column: tuple(r)[1:] for r in aggregates.column_profile(df, ["x", "y"]).collect()}
+    assert found == {"x": (6, 2, 2, 2), "y": (6, 1, 2, 2)}
+    assert aggregates.column_profile(df.limit(0), ["x"]).collect()[0][1:] == (0, 0, 0, 0)
+
+
 def test_one_block_of_ward_clusters_takes_few_jobs(spark):
     points = spark.range(200).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"))
     spark.sparkContext.setJobGroup("ward", "clusters of one block")
