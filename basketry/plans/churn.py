@@ -17,6 +17,7 @@ from basketry.operators.models import (
     linear_margin,
     scaling_stats,
     sigmoid,
+    stored_for_fitting,
 )
 from basketry.operators.ranking import midrank_auc
 from basketry.plans.common import sessions_once
@@ -219,7 +220,7 @@ def visit_change_models(t: Tables) -> tuple[DataFrame, dict]:
     """Lasso and elastic-net fits of the change in visits on the cohort features, penalties
     chosen by CV on training rows; coefficients are per standard deviation."""
     rows = churn_study_rows(t).withColumn("label", F.col("visit_change").cast("double"))
-    rows = rows.cache()
+    rows = stored_for_fitting(rows)
     feats = [c for c in CHURN_FEATURES if c != "weighted_loss"]
     stats = scaling_stats(rows.where("is_train"), feats)
     scaled_cols = [f"{c}_z" for c in feats]
