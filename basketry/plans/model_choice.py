@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.timefn import month_id
+from basketry.operators.models import stored_for_fitting
 from basketry.operators.relational import day_number
 from basketry.plans.orders import comparable_day_sales_frame
 from basketry.plans.traffic import calendar_features, daily_design_frame, store_history_frame
@@ -88,9 +89,9 @@ def traffic_predictions(t: Tables, months: Sequence[int] = TRAFFIC_MONTHS) -> Da
     found = None
     for month in months:
         rows = assembled(with_features(days, "traffic", cutoff(month)), [*CALENDAR, "comparable_ratio"])
-        train = rows.where((F.col("day") <= F.lit(cutoff(month))) & (F.col("traffic") > 0)).withColumn(
+        train = stored_for_fitting(rows.where((F.col("day") <= F.lit(cutoff(month))) & (F.col("traffic") > 0)).withColumn(
             "label", F.log(F.col("traffic") / F.col("level"))
-        ).persist()
+        ))
         test = rows.where(month_id("day") == month)
         for name, model in models.items():
             test = model.fit(train).transform(test).withColumn(name, F.exp(f"p_{name}") * F.col("level"))
@@ -122,14 +123,14 @@ def fit_until_no_better(rows: DataFrame, key: Sequence[str], label: str):
     the error hasn't fallen for ten trees.
     """
     aside = F.pmod(F.xxhash64(*key), F.lit(VALIDATION_PARTS)) == 0
-    train, validation = rows.where(~aside).persist(), rows.where(aside).persist()
+    rows = stored_for_fitting(rows)
+    train, validation = rows.where(~aside), rows.where(aside)
     model = GBTRegressor(maxIter=MOST_TREES, maxDepth=4, stepSize=0.2, seed=5, labelCol=label)
     fitted = model.fit(train)
     trees = MOST_TREES if validation.isEmpty() else trees_to_keep(fitted.evaluateEachIteration(validation, "squared"))
     if trees < MOST_TREES:
         fitted = model.setMaxIter(trees).fit(train)
-    train.unpersist()
-    validation.unpersist()
+    rows.unpersist()
     return fitted
 
 
