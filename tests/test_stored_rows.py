@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import aggregates, clustering
 from basketry.operators.models import stored_for_fitting
+from basketry.plans import sessions
 
 
 def test_few_rows_for_a_fit_take_one_partition(spark):
@@ -21,6 +22,13 @@ def test_profile_counts_with_rows_dealt_to_many_tasks(spark, monkeypatch):
     assert aggregates.column_profile(df.limit(0), ["x"]).collect()[0][1:] == (0, 0, 0, 0)
 
 
+def test_daily_users_hold_one_sketch_at_a_time(spark, sf0001):
+    found = sessions.approx_daily_active_users(spark, sf0001)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "approx_count_distinct" in line]
+    assert found.groupBy("zone_id", "day").count().where("count > 1").isEmpty()
+
+
 def test_one_block_of_ward_clusters_takes_few_jobs(spark):
     points = spark.range(200).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"))
     spark.sparkContext.setJobGroup("ward", "clusters of one block")
