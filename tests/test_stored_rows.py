@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import aggregates, clustering
 from basketry.operators.models import stored_for_fitting
-from basketry.plans import sessions
+from basketry.plans import sessions, trips
 
 
 def test_few_rows_for_a_fit_take_one_partition(spark):
@@ -36,3 +36,9 @@ def test_one_block_of_ward_clusters_takes_few_jobs(spark):
     jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("ward"))
     spark.sparkContext.setJobGroup("other", "")
     assert jobs < 40
+
+
+def test_pick_time_model_has_as_many_features_whatever_the_stores(spark, sf001):
+    _, report = trips.pick_time_frame(spark, sf001)
+    assert len(trips.PICK_FEATURES) == 4
+    assert report["mae"] < report["mean_predictor_mae"] and report["r2"] > 0
