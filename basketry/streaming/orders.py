@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.timefn import closing_hour, to_local
 from basketry.operators.relational import hour_number, latest_per_key, time_lags
 from basketry.plans.gap import gap_value
-from basketry.session import scratch_path
+from basketry.session import scratch_path, state_by_cores
 
 LATENESS = "72 hours"
 
@@ -62,7 +62,8 @@ def hourly_orders_stream(
         .foreachBatch(lambda df, bid: _write_batch_version(df, out_table, bid))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_by_cores(spark):
+        return writer.start()
 
 
 def hourly_orders_result(spark: SparkSession, out_table: str) -> DataFrame:

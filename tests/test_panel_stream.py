@@ -1,7 +1,9 @@
 """The streamed gap panel on a few made-up orders, sessions and snapshots."""
 
 import datetime as dt
+import os
 
+from basketry.streaming.orders import hourly_orders_result, hourly_orders_stream
 from basketry.streaming.panel import KEYS, SUMS, _store_totals, gap_panel_result, gap_panel_stream
 
 SCHEMAS = {
@@ -56,3 +58,19 @@ def test_repeated_batch_counts_once(spark, tmp_path):
         store(changes, batch_id)
     got = gap_panel_result(spark, f"{tmp_path}/panel").select(*KEYS, "due", "avg_working").collect()
     assert [tuple(r) for r in got] == [(1, at(9), 4, 5.0)]
+
+
+def test_state_has_one_part_per_core(spark, tmp_path):
+    rows = [(i, 1, "delivery", at(8, 10), at(10), None, at(8, 11)) for i in range(5)]
+    orders = spark.createDataFrame(rows, SCHEMAS["deliveries"])
+    orders.write.parquet(f"{tmp_path}/orders")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        hourly_orders_stream(spark, f"{tmp_path}/orders", orders.schema, f"{tmp_path}/hourly", f"{tmp_path}/state").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{tmp_path}/state/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert [tuple(r) for r in hourly_orders_result(spark, f"{tmp_path}/hourly").collect()] == [(1, at(8), 5)]
