@@ -99,6 +99,12 @@ def test_repeated_passages(spark):
     assert left[2].split() == words(7, 30) + words(8, 70)
 
 
+def test_repeated_passages_with_more_ids_than_are_sent(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SENT_IDS", 0)
+    monkeypatch.setattr(repeated_passages, "BROADCAST_PAIRS", 0)
+    test_repeated_passages(spark)
+
+
 def test_near_repeat_with_one_common_min_hash(spark):
     shared = words(822, 50)
     edited = shared[:24] + ["new", "words"] + shared[26:]
