@@ -12,19 +12,15 @@ folder, so nothing is counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from basketry.functions.timefn import closing_hour, month_id, to_local
 from basketry.operators.relational import hour_number, latest_per_key
 from basketry.plans.experiments import parse_supply
-from basketry.session import scratch_path
+from basketry.session import scratch_path, state_by_cores
 
 KEYS = ["zone_id", "hour_start"]
 ORDER_HOURS = ["due", "created", "delivered"]
@@ -37,23 +33,27 @@ TOTALS = ", ".join(["zone_id long, hour_start timestamp_ntz", *(f"{c} {t}" for c
 
 # Stands for an hour that an order doesn't have, or doesn't count in.
 NO_HOUR = -(2**40)
-ORDER = "zone_id long, due long, created long, delivered long"
+VERSION = ["ingested", "zone_id", *ORDER_HOURS]
+
 
+def _revised(located: DataFrame) -> DataFrame:
+    """What the newest version of an order adds, and what the newest one before this micro-batch takes back.
 
-def _revise(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace what is known of an order if a newer arrival says otherwise."""
-    before = state.get if state.exists else None
-    newest = before
-    for rows in arrivals:
-        for row in rows[["ingested", "zone_id", *ORDER_HOURS]].itertuples(index=False, name=None):
-            if newest is None or row[0] > newest[0]:
-                newest = tuple(int(v) for v in row)
-    if newest == before:
-        return
-    state.update(newest)
-    if before is None or newest[1:] != tuple(before[1:]):
-        versions = [(*newest[1:], 1)] + ([(*before[1:], -1)] if before else [])
-        yield pd.DataFrame(versions, columns=["zone_id", *ORDER_HOURS, "change"])
+    An order's state is the list of its versions, each with the time of the micro-batch that brought it.
+    """
+    now = F.current_timestamp()
+    versions = located.withColumn("seen", now).groupBy("order_id").agg(
+        F.collect_set(F.struct(*VERSION, "seen")).alias("versions")
+    )
+    newest = versions.select(
+        F.array_max("versions").alias("new"), F.array_max(F.filter("versions", lambda v: v["seen"] != now)).alias("old")
+    )
+    counted = ["zone_id", *ORDER_HOURS]
+    new, old = (F.struct(*(F.col(side)[name].alias(name) for name in counted)) for side in ("new", "old"))
+    changed = newest.where(F.col("old").isNull() | (new != old))
+    both = F.array(F.struct(new.alias("v"), F.lit(1).alias("change")), F.struct(old.alias("v"), F.lit(-1).alias("change")))
+    each = changed.select(F.col("old").isNull().alias("first"), F.explode(both).alias("e"))
+    return each.where("e.change = 1 or not first").select("e.v.*", "e.change")
 
 
 def order_changes(arrivals: DataFrame, zones: DataFrame) -> DataFrame:
@@ -70,11 +70,8 @@ def order_changes(arrivals: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("zone_id", F.lit(0)).cast("long").alias("zone_id"),
         *(F.coalesce(F.when(counts, hour_number(hour)), F.lit(NO_HOUR)).alias(name) for name, hour in hours.items()),
     )
-    revised = located.groupBy("order_id").applyInPandasWithState(
-        _revise, f"{ORDER}, change long", f"ingested long, {ORDER}", "append", GroupStateTimeout.NoTimeout
-    )
     each = F.explode(F.array(*(F.struct(F.col(name).alias("hour"), F.lit(name).alias("kind")) for name in ORDER_HOURS)))
-    return revised.select("zone_id", "change", each.alias("e")).where(F.col("e.hour") != NO_HOUR).select(
+    return _revised(located).select("zone_id", "change", each.alias("e")).where(F.col("e.hour") != NO_HOUR).select(
         "zone_id", F.timestamp_add("HOUR", F.col("e.hour"), epoch).alias("hour_start"),
         *(F.when(F.col("e.kind") == name, F.col("change")).alias(name) for name in ORDER_HOURS),
     )
@@ -142,12 +139,13 @@ def gap_panel_stream(
     for more in (supply_changes(arriving("supply_snapshots"), zones), session_changes(arriving("sessions"), zones)):
         changes = changes.unionByName(more, allowMissingColumns=True)
     writer = (
-        changes.writeStream.outputMode("append")
+        changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint or scratch_path(spark, "gap_panel_checkpoint"))
         .foreachBatch(_store_totals(spark, table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-    return writer.start()
+    with state_by_cores(spark):
+        return writer.start()
 
 
 def gap_panel_result(spark: SparkSession, table: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from basketry.streaming.orders import hourly_orders_result, hourly_orders_stream
-from basketry.streaming.panel import KEYS, SUMS, _store_totals, gap_panel_result, gap_panel_stream
+from basketry.streaming.panel import KEYS, SUMS, _store_totals, gap_panel_result, gap_panel_stream, order_changes
 
 SCHEMAS = {
     "deliveries": "order_id long, zone_id long, order_type string, created_at timestamp_ntz, window_ends_at timestamp_ntz, "
@@ -74,3 +74,11 @@ def test_state_has_one_part_per_core(spark, tmp_path):
     parts = [name for name in os.listdir(f"{tmp_path}/state/state/0") if name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
     assert [tuple(r) for r in hourly_orders_result(spark, f"{tmp_path}/hourly").collect()] == [(1, at(8), 5)]
+
+
+def test_orders_are_revised_without_a_python_call_each(spark):
+    order = (7, 1, "delivery", at(8, 10), at(10), None, at(8, 11))
+    zones = spark.createDataFrame([(1, "UTC")], "zone_id long, time_zone string")
+    changes = order_changes(spark.createDataFrame([order, order], SCHEMAS["deliveries"]), zones)
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
+    assert {tuple(r) for r in changes.collect()} == {(1, at(9), 1, None, None), (1, at(8), None, 1, None)}
