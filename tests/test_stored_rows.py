@@ -1,9 +1,10 @@
 """Fits and profiles keep their tasks few and small, however many steps their rows come from."""
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from basketry.operators import aggregates, clustering
-from basketry.operators.models import stored_for_fitting
+from basketry.operators.models import hash_split, stored_for_fitting
 from basketry.plans import sessions, trips
 
 
@@ -42,3 +43,22 @@ def test_pick_time_model_has_as_many_features_whatever_the_stores(spark, sf001):
     _, report = trips.pick_time_frame(spark, sf001)
     assert len(trips.PICK_FEATURES) == 4
     assert report["mae"] < report["mean_predictor_mae"] and report["r2"] > 0
+
+
+def test_pick_time_trees_pass_over_alike_orders_once(spark, sf001, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(trips, "GBTRegressor", lambda **settings: _Watched(fitted, **settings))
+    trips.pick_time_frame(spark, sf001)
+    orders = trips.basket_features(spark, sf001).where("pick_seconds is not null").where(hash_split("order_id", 0.8, 42)).count()
+    rows, weight = fitted[0].agg(F.count(F.lit(1)), F.sum("orders")).first()
+    assert weight == orders and rows < orders
+
+
+class _Watched(GBTRegressor):
+    def __init__(self, fitted, **settings):
+        super().__init__(**settings)
+        self.fitted = fitted
+
+    def fit(self, rows):
+        self.fitted.append(rows)
+        return super().fit(rows)
