@@ -107,7 +107,12 @@ def ward_labels(points: DataFrame, key: str, cols: Sequence[str], ks: Sequence[i
         turn += 1
         merges = _mutual_merges(clusters, number).checkpoint()
         into = F.coalesce("into", "node").alias("node")
-        clusters = clusters.join(merges, "node", "left").groupBy(into).agg(
+        # Not a join: it would square Spark's estimate of the clusters' size in each round, and after
+        # some 25 rounds the digits of that number fill the driver's memory.
+        told = clusters.unionByName(merges, allowMissingColumns=True).groupBy("node").agg(
+            *(F.first(c, ignorenulls=True).alias(c) for c in ("size", "sums", "height", "into", "cost"))
+        )
+        clusters = told.groupBy(into).agg(
             F.sum("size").alias("size"), F.array(*(F.sum(F.col("sums")[i]) for i in range(len(cols)))).alias("sums"),
             F.max(F.coalesce("cost", "height")).alias("height"),
         ).checkpoint()

@@ -1,6 +1,7 @@
 """Ward clusters against one cheapest merge after another, on made-up points."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from basketry.operators import clustering
 from basketry.plans import wages
@@ -43,6 +44,13 @@ def test_ward_equals_greedy_merging_in_several_blocks(spark, monkeypatch):
         assert clusters_of(labels, k) == greedy_ward(x, k)
 
 
+def test_estimated_size_grows_little_with_the_rounds(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "BLOCK", 30)
+    points = spark.range(200).select("id", F.rand(1).alias("a"), F.rand(2).alias("b"))
+    labels = clustering.ward_labels(points, "id", ["a", "b"], (7,))
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1_000
+
+
 def test_equal_points_and_few_points(spark):
     labels = labelled(spark, np.array([[0, 0], [0, 0], [5, 5], [0, 0], [5, 6]]), (2, 8))
     assert clusters_of(labels, 2) == {frozenset({0, 1, 3}), frozenset({2, 4})}
